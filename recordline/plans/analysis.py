@@ -80,3 +80,39 @@ def fill_absent_fields(spark: SparkSession, base_dir: str, run_id: str = D.DEFAU
 
 def conform_sql_types(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID) -> DataFrame:
     return D.conform_sql_types(D.fill_absent_fields(message_log(spark, base_dir), run_id))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what each job returns; tests compare the jobs with them.
+
+TOPIC_TALLY_SQL = """
+SELECT t.topic, count(m.topic) AS messages
+FROM (VALUES ('datos-usuarios-zona1'), ('datos-usuarios-zona2'), ('datos-usuarios-zona3'),
+             ('datos-usuarios-zona4'), ('datos-usuarios-zona5')) t(topic)
+LEFT JOIN topic_messages m ON m.topic = t.topic
+GROUP BY t.topic
+"""
+
+TOPIC_TALLY_WIDE_SQL = """
+SELECT count_if(topic = 'datos-usuarios-zona1') AS zona1, count_if(topic = 'datos-usuarios-zona2') AS zona2,
+       count_if(topic = 'datos-usuarios-zona3') AS zona3, count_if(topic = 'datos-usuarios-zona4') AS zona4,
+       count_if(topic = 'datos-usuarios-zona5') AS zona5,
+       count_if(topic IN ('datos-usuarios-zona1', 'datos-usuarios-zona2', 'datos-usuarios-zona3',
+                          'datos-usuarios-zona4', 'datos-usuarios-zona5')) AS total
+FROM topic_messages
+"""
+
+TOP_KEYS_BY_TOPIC_SQL = """
+WITH c AS (
+  SELECT topic, "key", count(*) AS messages FROM topic_messages WHERE "key" IS NOT NULL GROUP BY topic, "key"
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY topic ORDER BY messages DESC, "key") AS "rank" FROM c
+)
+SELECT topic, "rank", "key", messages FROM r WHERE "rank" <= 10
+"""
+
+SUBSCRIBE_ZONE_TOPICS_SQL = """
+SELECT * FROM topic_messages
+WHERE topic IN ('datos-usuarios-zona1', 'datos-usuarios-zona2', 'datos-usuarios-zona3',
+                'datos-usuarios-zona4', 'datos-usuarios-zona5')
+"""

@@ -54,3 +54,36 @@ def producer_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_record_per_person(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID) -> DataFrame:
     return Pos.latest_record_per_person(message_log(spark, base_dir), run_id)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what each job returns; tests compare the jobs with them.
+
+DEDUPLICATED_LOG_SQL = "SELECT DISTINCT * FROM topic_messages"
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+WITH pos AS (
+  SELECT DISTINCT topic, "partition", "offset", "key", "value" FROM topic_messages
+  WHERE "key" IS NOT NULL AND "value" IS NOT NULL
+)
+SELECT topic, "partition", "key", min("offset") AS first_offset, count(*) AS copies
+FROM pos GROUP BY topic, "partition", "key", "value" HAVING count(*) > 1
+"""
+
+CATALOG_CONFORMANCE_SQL = """
+SELECT DISTINCT m.topic, m."partition", m."offset",
+       CASE WHEN c.topic IS NULL THEN 'unknown_topic' ELSE 'bad_partition' END AS reason
+FROM topic_messages m LEFT JOIN topic_catalog c ON m.topic = c.topic
+WHERE c.topic IS NULL OR m."partition" < 0 OR m."partition" >= c.partitions
+"""
+
+OUT_OF_ORDER_MESSAGES_SQL = """
+WITH pos AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages),
+s AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_earlier_timestamp
+  FROM pos
+)
+SELECT *, epoch_us(max_earlier_timestamp) - epoch_us("timestamp") AS delay_us
+FROM s WHERE max_earlier_timestamp > "timestamp"
+"""

@@ -60,3 +60,22 @@ def publish_valid_person_records(spark: SparkSession, base_dir: str, out_path: s
     flagged = spark.read.parquet(quarantine_path).select("demo_id", "id_persona").distinct()
     clean = records.join(flagged, on=["demo_id", "id_persona"], how="left_anti")
     return write_to_topic_folders(Pub.publish_messages(clean), out_path)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what each job returns; tests compare the jobs with them.
+
+ROUTE_ROUND_ROBIN_SQL = """
+SELECT DISTINCT demo_id, id_persona,
+       'datos-usuarios-zona' || CAST(((id_persona - 1) % 5 + 5) % 5 + 1 AS VARCHAR) AS topic_destino,
+       'zona' || CAST(((id_persona - 1) % 5 + 5) % 5 + 1 AS VARCHAR) AS zona
+FROM person_records
+"""
+
+ZONE_FROM_TOPIC_SQL = """
+SELECT topic,
+       CASE topic WHEN 'datos-usuarios-zona1' THEN 'zona1' WHEN 'datos-usuarios-zona2' THEN 'zona2'
+                  WHEN 'datos-usuarios-zona3' THEN 'zona3' WHEN 'datos-usuarios-zona4' THEN 'zona4'
+                  WHEN 'datos-usuarios-zona5' THEN 'zona5' ELSE 'zona-desconocida' END AS zona
+FROM (SELECT topic FROM topic_catalog UNION SELECT topic FROM topic_messages)
+"""
