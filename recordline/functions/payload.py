@@ -127,3 +127,15 @@ def all_fields_fit(parsed: Column) -> Column:
     for f in RECORD_FIELDS:
         cond = cond & fits(parsed[f.name], f)
     return cond
+
+
+def record_json(names: list[str], double_names: list[str]) -> Column:
+    """The named columns as one compact JSON object, nulls kept as null.
+
+    A NaN double is written as the bare token ``NaN`` (the JSON generator
+    would quote it), so that readers parse it back as a number.
+    """
+    text = F.to_json(F.struct(*[F.col(n) for n in names]), {"ignoreNullFields": "false"})
+    for d in double_names:
+        text = F.when(F.isnan(d), F.replace(text, F.lit(f'"{d}":"NaN"'), F.lit(f'"{d}":NaN'))).otherwise(text)
+    return text

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordline.functions.payload import record_json
 from recordline.functions.routing import route_topic, route_zone, zone_of_topic
 from recordline.schema import FIELD_NAMES
 
@@ -23,7 +24,8 @@ def encode_key(id_col: Column) -> Column:
 
 def encode_value(cols: list[str]) -> Column:
     """The named columns as one UTF-8 JSON object; nulls written as null, never omitted."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}).cast("binary")
+    doubles = [c for c in cols if c == "ingreso_mensual"]
+    return record_json(cols, doubles).cast("binary")
 
 
 def encode_messages(records: DataFrame) -> DataFrame:
