@@ -1,0 +1,65 @@
+"""A polling clock over a sequence-numbered log: at most ``cap`` positions per micro-batch.
+
+Kafka caps a micro-batch with ``maxOffsetsPerTrigger``; a file log has no
+such cap.  This source plays the consumer's poll: each micro-batch carries
+one descriptor row ``(lo, hi)`` naming the next range of sequence numbers,
+and the checkpointed offset is the next sequence number to read.  The
+messages themselves are read by executors from the log with a pushed-down
+range filter; only the descriptor passes through the driver.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+
+FORMAT = "recordline_ranges"
+
+# Ship this module's classes by value, so Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class RangeClockReader(SimpleDataSourceStreamReader):
+    def __init__(self, total: int, cap: int):
+        self.total = total
+        self.cap = cap
+
+    def initialOffset(self) -> dict:
+        return {"next": 0}
+
+    def read(self, start: dict):
+        lo = int(start["next"])
+        if lo >= self.total:
+            return iter([]), start
+        hi = min(lo + self.cap, self.total)
+        return iter([(lo, hi)]), {"next": hi}
+
+    def readBetweenOffsets(self, start: dict, end: dict):
+        lo, hi = int(start["next"]), int(end["next"])
+        return iter([(lo, hi)] if hi > lo else [])
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+class RangeClock(DataSource):
+    """Options: ``total`` (rows in the log), ``cap`` (most rows per micro-batch)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        return "lo long, hi long"
+
+    def simpleStreamReader(self, schema):
+        return RangeClockReader(int(self.options["total"]), int(self.options["cap"]))
+
+
+def range_clock(spark: SparkSession, total: int, cap: int):
+    """A stream of ``(lo, hi)`` ranges covering ``0..total`` in steps of at most ``cap``."""
+    spark.dataSource.register(RangeClock)
+    return spark.readStream.format(FORMAT).option("total", str(total)).option("cap", str(cap)).load()
