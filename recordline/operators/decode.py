@@ -29,9 +29,30 @@ PARSED = "_payload"
 ACCEPTED = "_accepted"
 
 
+def computed(df: DataFrame, *cols: Column) -> DataFrame:
+    """Add named columns that are computed once per row.
+
+    The columns are evaluated in one projection, where common
+    subexpressions are shared, and then re-emitted by a one-row generator.
+    The optimizer pushes a filter below a projection by copying the
+    projected expressions into the condition; it does not push it below a
+    generator's output, so a costly decode is never evaluated again inside
+    a later filter.
+    """
+    base = list(df.columns)
+    staged = df.select("*", *cols)
+    names = staged.columns[len(base):]
+    return staged.select(*base, F.inline(F.array(F.struct(*[F.col(n) for n in names]))))
+
+
 def with_parsed(messages: DataFrame) -> DataFrame:
-    """Add the parsed payload struct as column ``_payload``."""
-    return messages.withColumn(PARSED, P.parse_payload(F.col("value")))
+    """Add the parsed payload struct as column ``_payload``, evaluated once per row.
+
+    The struct comes out of a one-element generator, so the optimizer cannot
+    substitute the parse into every later filter condition that reads it
+    (predicates are not pushed below a generator's output).
+    """
+    return computed(messages, P.parse_payload(F.col("value")).alias(PARSED))
 
 
 def decoded_fields(parsed: Column) -> list[Column]:
@@ -42,15 +63,17 @@ def decoded_fields(parsed: Column) -> list[Column]:
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> DataFrame:
     """Permissive decode: ``keep`` columns, then the 16 typed fields, one row per message."""
-    parsed = P.parse_payload(F.col("value"))
-    return messages.select(*keep, *decoded_fields(parsed))
+    return computed(with_parsed(messages.select(*keep, "value")), *decoded_fields(F.col(PARSED))).select(
+        *keep, *FIELD_NAMES
+    )
 
 
 def decode_fields(messages: DataFrame, fields: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
     """Permissive decode of only the named fields, for aggregates that need a few."""
-    parsed = P.parse_payload(F.col("value"))
+    parsed = F.col(PARSED)
     ok = P.is_object(parsed)
-    return messages.select(*keep, *[F.when(ok, P.field_value(parsed, n)).alias(n) for n in fields])
+    typed = [F.when(ok, P.field_value(parsed, n)).alias(n) for n in fields]
+    return computed(with_parsed(messages.select(*keep, "value")), *typed).select(*keep, *fields)
 
 
 def acceptance(parsed: Column) -> Column:
@@ -59,8 +82,13 @@ def acceptance(parsed: Column) -> Column:
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Add ``_payload`` and the boolean ``_accepted``."""
-    return with_parsed(messages).withColumn(ACCEPTED, acceptance(F.col(PARSED)))
+    """Add ``_payload`` and the boolean ``_accepted``.
+
+    The verdict is also produced by a one-element generator, so a later
+    filter on it reads the computed flag instead of re-evaluating every
+    field check inside the filter.
+    """
+    return computed(with_parsed(messages), acceptance(F.col(PARSED)).alias(ACCEPTED))
 
 
 def distinct_positions(messages: DataFrame) -> DataFrame:
@@ -109,12 +137,12 @@ def fill_absent_fields(
 ) -> DataFrame:
     """Accepted messages normalised to all 16 fields (one row per distinct position)."""
     acc = accepted_messages(messages, topics)
-    return acc.select(*keep, *filled_fields(F.col(PARSED), run_id))
+    return computed(acc, *filled_fields(F.col(PARSED), run_id)).select(*keep, *FIELD_NAMES)
 
 
 def fill_batch(classified: DataFrame, run_id: str, keep: tuple[str, ...] = POSITION) -> DataFrame:
     """``filled_fields`` over already classified and accepted rows."""
-    return classified.select(*keep, *filled_fields(F.col(PARSED), run_id))
+    return computed(classified, *filled_fields(F.col(PARSED), run_id)).select(*keep, *FIELD_NAMES)
 
 
 TEXT_LIMITS = {f.name: f.max_chars for f in RECORD_FIELDS if f.kind == "text"}

@@ -48,8 +48,10 @@ def identified_records(messages: DataFrame, run_id: str = DEFAULT_RUN_ID) -> Dat
     later max over them picks the same row.
     """
     acc = D.classify_messages(messages.filter(on_topics(ZONE_TOPICS))).filter(F.col(D.ACCEPTED))
-    has_id = P.field_value(F.col(D.PARSED), "id_persona").isNotNull()
-    return D.fill_batch(acc.filter(has_id), run_id, keep=(*POSITION, "timestamp"))
+    filled = D.computed(acc, *D.filled_fields(F.col(D.PARSED), run_id))
+    # An absent id was filled with 0; only a key present with a value identifies a person.
+    has_id = P.present(F.col(D.PARSED)["id_persona"]) & F.col("id_persona").isNotNull()
+    return filled.filter(has_id).select(*POSITION, "timestamp", *FIELD_NAMES)
 
 
 def latest_per_person(records: DataFrame) -> DataFrame:

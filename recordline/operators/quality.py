@@ -84,7 +84,7 @@ def field_rule_violations(messages: DataFrame) -> DataFrame:
     acc = D.classify_messages(messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "value")).filter(
         F.col(D.ACCEPTED)
     )
-    dec = acc.select(*POSITION, *[P.field_value(F.col(D.PARSED), n).alias(n) for n in checked])
+    dec = D.computed(acc, *[P.field_value(F.col(D.PARSED), n).alias(n) for n in checked]).select(*POSITION, *checked)
     return violations(dec, POSITION, producer_rules(check_zone=True)).dropDuplicates([*POSITION, "field"])
 
 
@@ -125,7 +125,9 @@ def key_payload_mismatch(messages: DataFrame) -> DataFrame:
     acc = D.classify_messages(messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "key", "value")).filter(
         F.col(D.ACCEPTED)
     )
-    dec = acc.select(*POSITION, "key", P.field_value(F.col(D.PARSED), "id_persona").alias("id_persona"))
+    dec = D.computed(acc, P.field_value(F.col(D.PARSED), "id_persona").alias("id_persona")).select(
+        *POSITION, "key", "id_persona"
+    )
     id_bytes = F.col("id_persona").cast("string").cast("binary")
     mismatch = (F.col("key").isNull() != F.col("id_persona").isNull()) | (
         F.col("key").isNotNull() & F.col("id_persona").isNotNull() & (F.col("key") != id_bytes)
