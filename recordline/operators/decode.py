@@ -92,8 +92,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_positions(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies at a position are identical."""
-    return messages.dropDuplicates(list(POSITION))
+    """One row per (topic, partition, offset).
+
+    Rows sharing a position are identical copies, so a distinct over the
+    selected columns is the same as a distinct over the position; it plans
+    as a hash aggregate (map-side partial, then final), even with byte
+    columns, where a keep-first de-duplication would need a sort.
+    """
+    return messages.distinct()
 
 
 def reject_malformed_messages(messages: DataFrame, topics: tuple[str, ...] = ZONE_TOPICS) -> DataFrame:

@@ -13,8 +13,8 @@ PERSON_KEY = ("demo_id", "id_persona")
 
 
 def distinct_people(records: DataFrame) -> DataFrame:
-    """One row per (demo_id, id_persona); repeated rows of a person are copies."""
-    return records.dropDuplicates(list(PERSON_KEY))
+    """One row per (demo_id, id_persona); repeated rows of a person are whole copies."""
+    return records.distinct()
 
 
 def encode_key(id_col: Column) -> Column:

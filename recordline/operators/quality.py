@@ -85,13 +85,13 @@ def field_rule_violations(messages: DataFrame) -> DataFrame:
         F.col(D.ACCEPTED)
     )
     dec = D.computed(acc, *[P.field_value(F.col(D.PARSED), n).alias(n) for n in checked]).select(*POSITION, *checked)
-    return violations(dec, POSITION, producer_rules(check_zone=True)).dropDuplicates([*POSITION, "field"])
+    return violations(dec, POSITION, producer_rules(check_zone=True)).distinct()
 
 
 def validate_person_records(records: DataFrame) -> DataFrame:
     """(demo_id, id_persona, field) for pending rows that break the producer's rules."""
     out = violations(records, ("demo_id", "id_persona"), producer_rules(check_zone=False, name_limit=100))
-    return out.dropDuplicates(["demo_id", "id_persona", "field"])
+    return out.distinct()
 
 
 def absent_field_counts(messages: DataFrame) -> DataFrame:
@@ -115,9 +115,7 @@ def absent_field_counts(messages: DataFrame) -> DataFrame:
 def misrouted_messages(messages: DataFrame) -> DataFrame:
     """Positions whose payload names a target topic other than the one it arrived on."""
     dec = D.decode_fields(messages, ("topic_destino",), keep=POSITION)
-    return dec.filter(F.col("topic_destino").isNotNull() & (F.col("topic_destino") != F.col("topic"))).dropDuplicates(
-        list(POSITION)
-    )
+    return dec.filter(F.col("topic_destino").isNotNull() & (F.col("topic_destino") != F.col("topic"))).distinct()
 
 
 def key_payload_mismatch(messages: DataFrame) -> DataFrame:
@@ -132,7 +130,7 @@ def key_payload_mismatch(messages: DataFrame) -> DataFrame:
     mismatch = (F.col("key").isNull() != F.col("id_persona").isNull()) | (
         F.col("key").isNotNull() & F.col("id_persona").isNotNull() & (F.col("key") != id_bytes)
     )
-    return dec.filter(mismatch).dropDuplicates(list(POSITION))
+    return dec.filter(mismatch).distinct()
 
 
 def catalog_conformance(messages: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -142,7 +140,7 @@ def catalog_conformance(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     reason = F.when(F.col("_parts").isNull(), F.lit("unknown_topic")).when(
         (F.col("partition") < 0) | (F.col("partition") >= F.col("_parts")), F.lit("bad_partition")
     )
-    return j.select(*POSITION, reason.alias("reason")).filter(F.col("reason").isNotNull()).dropDuplicates(list(POSITION))
+    return j.select(*POSITION, reason.alias("reason")).filter(F.col("reason").isNotNull()).distinct()
 
 
 def run_completeness(filled: DataFrame) -> DataFrame:
