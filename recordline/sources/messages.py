@@ -35,6 +35,8 @@ def spread(df: DataFrame) -> DataFrame:
     parallelism first.  A large log already has more splits than cores and
     is left alone, so no shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -44,7 +46,7 @@ def spread(df: DataFrame) -> DataFrame:
 def message_log(spark: SparkSession, base_dir: str, name: str = "topic_messages") -> DataFrame:
     """The exported message log as a batch table with the fixed envelope."""
     df = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(base_dir, name))
-    return spread(df.select(*MESSAGE_COLUMNS))
+    return df.select(*MESSAGE_COLUMNS)
 
 
 def zone_messages(spark: SparkSession, base_dir: str, topics: Iterable[str] = ZONE_TOPICS) -> DataFrame:
