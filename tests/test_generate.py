@@ -1,0 +1,54 @@
+import collections
+
+from pyspark.sql import functions as F
+
+from recordline.operators.generate import EDUCATION, OCCUPATIONS, STATES, generate_records, stream_records
+from recordline.operators.publish import publish_messages
+
+
+def test_same_rows_under_any_partitioning(spark):
+    a = generate_records(spark, 2000, seed=7, partitions=1).collect()
+    b = generate_records(spark, 2000, seed=7, partitions=7).orderBy("id_persona").collect()
+    assert a == b
+    c = generate_records(spark, 2000, seed=8).orderBy("id_persona").collect()
+    assert a != c
+
+
+def test_ranges_and_routing(spark):
+    rows = generate_records(spark, 1003, seed=1).collect()
+    assert [r.id_persona for r in rows] == list(range(1, 1004))
+    per_topic = collections.Counter(r.topic_destino for r in rows)
+    assert sorted(per_topic.values()) == [200, 200, 201, 201, 201]
+    for r in rows:
+        assert 18 <= r.edad <= 65 and 1 <= r.antiguedad_anos <= 15
+        assert 8000 <= r.ingreso_mensual <= 65000 and round(r.ingreso_mensual, 2) == r.ingreso_mensual
+        assert r.genero in ("M", "F") and r.estado in STATES and r.ocupacion in OCCUPATIONS
+        assert r.nivel_estudios in EDUCATION and r.zona == "zona" + r.topic_destino[-1]
+        assert r.fecha_registro == "2026-03-01 00:00:00"
+    assert len({r.estado for r in rows}) == 10
+    assert 0.4 < sum(r.activo for r in rows) / len(rows) < 0.6
+
+
+def test_generated_records_publish(spark):
+    msgs = publish_messages(generate_records(spark, 50).drop("topic_destino", "zona"))
+    assert msgs.count() == 50
+    assert msgs.filter(F.col("key") != F.col("id_persona").cast("string").cast("binary")).count() == 0
+
+
+def test_stream_records(spark, tmp_path):
+    q = (
+        stream_records(spark, 40, seed=3)
+        .writeStream.format("memory").queryName("generated")
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .start()
+    )
+    try:
+        while q.lastProgress is None or spark.table("generated").count() < 80:
+            q.awaitTermination(0.5)
+    finally:
+        q.stop()
+    rows = spark.table("generated").collect()
+    want = {r.id_persona: r for r in generate_records(spark, len(rows), seed=3).collect()}
+    for r in rows:
+        w = want[r.id_persona]
+        assert (r.nombre, r.edad, r.ingreso_mensual) == (w.nombre, w.edad, w.ingreso_mensual)
