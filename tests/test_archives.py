@@ -104,7 +104,6 @@ def _py_csv(files):
         text = "\n".join(l for _, l in ls)
         # map record starts back to line numbers by counting newlines consumed
         starts = [n for n, _ in ls]
-        pos = 0
         reader = csv.reader(io.StringIO(text, newline=""))
         line_idx = 0
         for rec in reader:
@@ -134,7 +133,6 @@ def _py_csv(files):
                         ok = False
             if ok:
                 out[(f, first)] = vals
-        del pos
     return out
 
 

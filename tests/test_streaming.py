@@ -140,3 +140,42 @@ def test_upsert_equals_latest(spark, odd_dir, tmp_path):
     # replaying a batch leaves the table unchanged
     U.merge_batch(spark, spark.read.parquet(os.path.join(src, "part-0000.parquet")), 0, f"{root}/t", "presentacion_1", 4)
     assert _rows(U.person_table(spark, f"{root}/t")) == _rows(want)
+
+
+def test_archiver_failure_between_writes(spark, sf001, tmp_path, monkeypatch):
+    from recordline.sinks import archive as W
+
+    src = str(tmp_path / "log")
+    _split(sf001, src, 2)
+    root = str(tmp_path / "grupo-r-f")
+    real = W.write_csv
+    calls = {"n": 0}
+
+    def failing(df, path, mode="overwrite"):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("disk went away")  # made up for the test: a crash after the JSON write
+        return real(df, path, mode)
+
+    monkeypatch.setattr(W, "write_csv", failing)
+    q = S.archive_subscription(spark, message_stream(spark, src, max_files_per_trigger=1), root, "r", {"availableNow": True})
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    monkeypatch.setattr(W, "write_csv", real)
+    q = S.archive_subscription(spark, message_stream(spark, src, max_files_per_trigger=1), root, "r", {"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
+    want = D.fill_absent_fields(message_log(spark, sf001), "r")
+    got = S.archived(spark, root)
+    assert got.count() == got.select(*POSITION).distinct().count() == want.count()
+    assert W.read_json_lines(spark, f"{root}/json").count() == want.count()
+    assert W.read_csv(spark, f"{root}/csv").count() == want.count()
+
+
+def test_two_subscribers_each_get_everything(spark, sf001, tmp_path):
+    from recordline.plans import streams
+
+    a = streams.archive_subscription(spark, sf001, run_id="r", subscriber="  Ana ", root=str(tmp_path / "a"))
+    b = streams.archive_subscription(spark, sf001, run_id="r", subscriber="beto", root=str(tmp_path / "b"))
+    assert _rows(a) == _rows(b)
+    assert S.group_name(spark, "r", "  Ana\t") == "grupo-r-ana"
