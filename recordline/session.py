@@ -66,3 +66,10 @@ def builder(app_name: str = "recordline", master: str | None = None) -> SparkSes
     if master:
         b = b.master(master)
     return b
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from recordline.operators.joins import sized_broadcast
 from recordline.operators.positions import LATEST_COLUMNS, identified_records, latest_per_person
 from recordline.schema import DEFAULT_RUN_ID
+from recordline.session import path_exists
 
 BUCKET = "_bucket"
 
@@ -32,7 +32,9 @@ def merge_batch(
     stage = f"{table}_stage/batch_id={batch_id}"
     winners.write.mode("overwrite").parquet(stage)
     incoming = spark.read.parquet(stage)
-    try:
+    if not path_exists(spark, table):
+        src = incoming
+    else:
         current = spark.read.parquet(table)
         touched = sized_broadcast(incoming.select(BUCKET).distinct(), max_rows=buckets)
         current = current.join(touched, on=BUCKET, how="left_semi").select(*LATEST_COLUMNS, BUCKET)
@@ -41,8 +43,6 @@ def merge_batch(
         merged_path = f"{table}_stage/merged_batch_id={batch_id}"
         merged.write.mode("overwrite").parquet(merged_path)
         src = spark.read.parquet(merged_path)
-    except AnalysisException:
-        src = incoming
     src.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
 
 
