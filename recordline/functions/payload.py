@@ -45,9 +45,23 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_payload(value: Column) -> Column:
-    """Parse payload bytes into the struct of ``PAYLOAD_SCHEMA``."""
-    return F.from_json(payload_text(value), PAYLOAD_SCHEMA, PARSE_OPTIONS)
+def payload_schema(fields: tuple[str, ...] | None = None) -> T.StructType:
+    """Variant struct for the named record keys (all 16 by default) plus the corrupt column."""
+    if fields is None:
+        return PAYLOAD_SCHEMA
+    keep = [f for f in RECORD_FIELDS if f.name in fields]
+    return T.StructType(
+        [T.StructField(f.name, T.VariantType(), True) for f in keep] + [T.StructField(CORRUPT, T.StringType(), True)]
+    )
+
+
+def parse_payload(value: Column, fields: tuple[str, ...] | None = None) -> Column:
+    """Parse payload bytes into a struct of variants; only ``fields`` are kept when given.
+
+    Syntax errors set the corrupt column whatever keys are kept, so a narrow
+    parse judges well-formedness exactly as the full one does.
+    """
+    return F.from_json(payload_text(value), payload_schema(fields), PARSE_OPTIONS)
 
 
 def is_object(parsed: Column) -> Column:

@@ -45,14 +45,14 @@ def computed(df: DataFrame, *cols: Column) -> DataFrame:
     return staged.select(*base, F.inline(F.array(F.struct(*[F.col(n) for n in names]))))
 
 
-def with_parsed(messages: DataFrame) -> DataFrame:
+def with_parsed(messages: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
     """Add the parsed payload struct as column ``_payload``, evaluated once per row.
 
     The struct comes out of a one-element generator, so the optimizer cannot
     substitute the parse into every later filter condition that reads it
     (predicates are not pushed below a generator's output).
     """
-    return computed(spread(messages), P.parse_payload(F.col("value")).alias(PARSED))
+    return computed(spread(messages), P.parse_payload(F.col("value"), fields).alias(PARSED))
 
 
 def decoded_fields(parsed: Column) -> list[Column]:
@@ -73,7 +73,7 @@ def decode_fields(messages: DataFrame, fields: tuple[str, ...], keep: tuple[str,
     parsed = F.col(PARSED)
     ok = P.is_object(parsed)
     typed = [F.when(ok, P.field_value(parsed, n)).alias(n) for n in fields]
-    return computed(with_parsed(messages.select(*keep, "value")), *typed).select(*keep, *fields)
+    return computed(with_parsed(messages.select(*keep, "value"), fields), *typed).select(*keep, *fields)
 
 
 def acceptance(parsed: Column) -> Column:
