@@ -38,7 +38,10 @@ def run_completeness(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT
 
 
 def out_of_order_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.out_of_order_messages(message_log(spark, base_dir))
+    """Late messages; the distinct (position, timestamp) list is written once, then scanned."""
+    path = work_path(spark, "timed_positions", unique=True)
+    D.distinct_positions(message_log(spark, base_dir).select(*D.POSITION, "timestamp")).write.parquet(path)
+    return Q.out_of_order_messages(spark.read.parquet(path))
 
 
 def dedupe_replayed_positions(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
