@@ -174,3 +174,35 @@ def test_encode_and_publish(spark, sf001):
         val = json.loads(p.value.decode("utf-8"))
         assert val["topic_destino"] == p.topic and val["zona"] == f"zona{k}"
         assert len(val) == 16
+
+
+def test_publish_then_decode_round_trip(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from recordline.operators import decode as D
+    from recordline.operators.publish import publish_messages
+    from recordline.sources.tables import read_table
+
+    recs = read_table(spark, sf001, "person_records").filter(F.col("id_persona").between(-(2**31), 2**31 - 1))
+    msgs = publish_messages(recs).withColumn("partition", F.lit(0)).withColumn("offset", F.col("id_persona"))
+    dec = D.decode_messages(msgs, keep=("topic",)).collect()
+    want = {(r.demo_id, r.id_persona): r for r in recs.collect()}
+    assert len(dec) == len(want)
+    for d in dec:
+        w = want[(d.demo_id, d.id_persona)]
+        for f in ("nombre", "apellido", "edad", "genero", "ciudad", "estado", "ocupacion", "nivel_estudios",
+                  "ingreso_mensual", "antiguedad_anos", "activo", "fecha_registro"):
+            assert M.same(getattr(d, f), getattr(w, f)), f
+        assert d.topic == d.topic_destino
+
+
+def test_sql_script_loads_in_sqlite(spark, sf001, tmp_path):
+    import sqlite3
+
+    from recordline.plans import archives
+
+    stmts = [r.statement for r in archives.export_sql_script(spark, sf001, root=str(tmp_path)).collect()]
+    con = sqlite3.connect(":memory:")
+    con.executescript("\n".join(stmts))
+    n, nulls = con.execute("SELECT count(*), sum(ingreso_mensual IS NULL) FROM personas_demo").fetchone()
+    assert n == len(stmts) - 1 and nulls >= 0
