@@ -82,8 +82,8 @@ def conform_sql_types(spark: SparkSession, base_dir: str, run_id: str = D.DEFAUL
     return D.conform_sql_types(D.fill_absent_fields(message_log(spark, base_dir), run_id))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names)
-# stating what each job returns; tests compare the jobs with them.
+# The result of each job stated independently in SQL (DuckDB dialect, tables
+# registered as views under their names); tests compare the jobs with these.
 
 TOPIC_TALLY_SQL = """
 SELECT t.topic, count(m.topic) AS messages

@@ -84,4 +84,5 @@ def republish_archive(spark: SparkSession, base_dir: str, out_path: str | None =
     out_path = out_path or work_path(spark, "republished", unique=True)
     msgs = Arc.republish_messages(Arc.reload_json_archive(_lines(spark, base_dir)))
     write_to_topic_folders(msgs, out_path, extra=("file_name", "first_line_no"))
-    return spark.read.parquet(out_path).select("file_name", "first_line_no", "topic", "key", "value")
+    schema = "file_name string, first_line_no bigint, topic string, key binary, value binary"
+    return spark.read.schema(schema).parquet(out_path).select("file_name", "first_line_no", "topic", "key", "value")

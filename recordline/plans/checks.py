@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordline.operators import decode as D
 from recordline.operators import positions as Pos
 from recordline.operators import quality as Q
-from recordline.schema import MESSAGE_COLUMNS
+from recordline.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from recordline.session import work_path
 from recordline.sources.messages import message_log
 from recordline.sources.tables import read_table
@@ -48,7 +48,7 @@ def dedupe_replayed_positions(spark: SparkSession, base_dir: str, out_path: str
     """Write the log with one row per position as a table, and return that table."""
     out_path = out_path or work_path(spark, "deduplicated_log", unique=True)
     Pos.write_log_table(Pos.dedupe_replayed_positions(message_log(spark, base_dir)), out_path)
-    return spark.read.parquet(out_path).select(*MESSAGE_COLUMNS)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(out_path).select(*MESSAGE_COLUMNS)
 
 
 def producer_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,8 +59,8 @@ def latest_record_per_person(spark: SparkSession, base_dir: str, run_id: str = D
     return Pos.latest_record_per_person(message_log(spark, base_dir), run_id)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names)
-# stating what each job returns; tests compare the jobs with them.
+# The result of each job stated independently in SQL (DuckDB dialect, tables
+# registered as views under their names); tests compare the jobs with these.
 
 DEDUPLICATED_LOG_SQL = "SELECT DISTINCT * FROM topic_messages"
 

@@ -45,7 +45,8 @@ def publish_person_records(spark: SparkSession, base_dir: str, out_path: str | N
     msgs = Pub.publish_messages(_records(spark, base_dir))
     tally = write_to_topic_folders(msgs, out_path, extra=("demo_id", "id_persona"))
     log.info("published per topic: %s", tally)
-    return spark.read.parquet(out_path).select("demo_id", "id_persona", "topic", "key", "value")
+    schema = "demo_id string, id_persona bigint, topic string, key binary, value binary"
+    return spark.read.schema(schema).parquet(out_path).select("demo_id", "id_persona", "topic", "key", "value")
 
 
 def validate_person_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,8 +63,8 @@ def publish_valid_person_records(spark: SparkSession, base_dir: str, out_path: s
     return write_to_topic_folders(Pub.publish_messages(clean), out_path)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names)
-# stating what each job returns; tests compare the jobs with them.
+# The result of each job stated independently in SQL (DuckDB dialect, tables
+# registered as views under their names); tests compare the jobs with these.
 
 ROUTE_ROUND_ROBIN_SQL = """
 SELECT DISTINCT demo_id, id_persona,
