@@ -1 +1,23 @@
-"""Named jobs that read a folder of tables and return a result DataFrame."""
+"""Named jobs that read a folder of tables and return a result DataFrame.
+
+``jobs()`` lists them by name; every job is a function of (spark, folder).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every named job of the analysis, checks, consumer, publishing, archive and stream modules."""
+    from recordline.plans import analysis, archives, checks, consumers, publishing, streams
+
+    out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
+    for mod in (analysis, checks, consumers, publishing, archives, streams):
+        for name, fn in vars(mod).items():
+            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == mod.__name__:
+                if name != "publish_valid_person_records":
+                    out[name] = fn
+    return out
