@@ -23,7 +23,7 @@ from recordline.schema import (
     TOPIC_DEFAULT,
     ZONE_TOPICS,
 )
-from recordline.sources.messages import on_topics, spread
+from recordline.sources.messages import on_topics
 
 PARSED = "_payload"
 ACCEPTED = "_accepted"
@@ -52,7 +52,7 @@ def with_parsed(messages: DataFrame, fields: tuple[str, ...] | None = None) -> D
     substitute the parse into every later filter condition that reads it
     (predicates are not pushed below a generator's output).
     """
-    return computed(spread(messages), P.parse_payload(F.col("value"), fields).alias(PARSED))
+    return computed(messages, P.parse_payload(F.col("value"), fields).alias(PARSED))
 
 
 def decoded_fields(parsed: Column) -> list[Column]:

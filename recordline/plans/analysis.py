@@ -35,11 +35,11 @@ def top_states_by_income(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_tally(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.topic_tally(message_log(spark, base_dir))
+    return A.topic_tally(message_log(spark, base_dir, decoding=False))
 
 
 def topic_tally_wide(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.topic_tally_wide(message_log(spark, base_dir))
+    return A.topic_tally_wide(message_log(spark, base_dir, decoding=False))
 
 
 def partition_progress(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def approx_income_quantiles_by_state(spark: SparkSession, base_dir: str) -> Data
 
 
 def top_keys_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.top_keys_by_topic(message_log(spark, base_dir))
+    return A.top_keys_by_topic(message_log(spark, base_dir, decoding=False))
 
 
 def reject_malformed_messages(spark: SparkSession, base_dir: str) -> DataFrame:

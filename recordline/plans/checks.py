@@ -30,7 +30,7 @@ def key_payload_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.catalog_conformance(message_log(spark, base_dir), read_table(spark, base_dir, "topic_catalog"))
+    return Q.catalog_conformance(message_log(spark, base_dir, decoding=False), read_table(spark, base_dir, "topic_catalog"))
 
 
 def run_completeness(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID) -> DataFrame:
@@ -40,19 +40,19 @@ def run_completeness(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT
 def out_of_order_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late messages; the distinct (position, timestamp) list is written once, then scanned."""
     path = work_path(spark, "timed_positions", unique=True)
-    D.distinct_positions(message_log(spark, base_dir).select(*D.POSITION, "timestamp")).write.parquet(path)
+    D.distinct_positions(message_log(spark, base_dir, decoding=False).select(*D.POSITION, "timestamp")).write.parquet(path)
     return Q.out_of_order_messages(spark.read.parquet(path))
 
 
 def dedupe_replayed_positions(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the log with one row per position as a table, and return that table."""
     out_path = out_path or work_path(spark, "deduplicated_log", unique=True)
-    Pos.write_log_table(Pos.dedupe_replayed_positions(message_log(spark, base_dir)), out_path)
+    Pos.write_log_table(Pos.dedupe_replayed_positions(message_log(spark, base_dir, decoding=False)), out_path)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(out_path).select(*MESSAGE_COLUMNS)
 
 
 def producer_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Pos.producer_retry_duplicates(message_log(spark, base_dir))
+    return Pos.producer_retry_duplicates(message_log(spark, base_dir, decoding=False))
 
 
 def latest_record_per_person(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID) -> DataFrame:

@@ -30,7 +30,7 @@ def route_round_robin(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def zone_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     names = read_table(spark, base_dir, "topic_catalog").select("topic").unionByName(
-        message_log(spark, base_dir).select("topic")
+        message_log(spark, base_dir, decoding=False).select("topic")
     )
     return Pub.zone_from_topic(names)
 

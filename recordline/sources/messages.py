@@ -27,26 +27,31 @@ def on_topics(topics: Iterable[str] = ZONE_TOPICS) -> Column:
     return F.col("topic").isin(list(topics))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a table scan that yields fewer splits than the cluster has cores.
 
     Payload decoding is CPU-bound.  A log stored as a few large row groups
     scans in a handful of tasks, so it is dealt round-robin over the default
     parallelism first.  A large log already has more splits than cores and
-    is left alone, so no shuffle is added at scale.
+    is left alone, so no shuffle is added at scale.  Call it on a plain scan
+    only: counting the splits of a plan with a shuffle would run the shuffle.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def message_log(spark: SparkSession, base_dir: str, name: str = "topic_messages") -> DataFrame:
-    """The exported message log as a batch table with the fixed envelope."""
-    df = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(base_dir, name))
-    return df.select(*MESSAGE_COLUMNS)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan
+
+
+def message_log(
+    spark: SparkSession, base_dir: str, name: str = "topic_messages", decoding: bool = True
+) -> DataFrame:
+    """The exported message log as a batch table with the fixed envelope.
+
+    ``decoding=False`` marks jobs that never parse payloads (tallies,
+    positions); they read the scan as it is.
+    """
+    df = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(base_dir, name)).select(*MESSAGE_COLUMNS)
+    return spread(df) if decoding else df
 
 
 def zone_messages(spark: SparkSession, base_dir: str, topics: Iterable[str] = ZONE_TOPICS) -> DataFrame:
