@@ -11,8 +11,8 @@ Two ways to start reading:
   file log, where every existing file is history that has arrived;
 * at the tail (``starting="latest"``): Kafka does this natively; for a file
   log the end offset of every partition is recorded when the query is
-  built, and only later offsets pass (a broadcast join against one row per
-  partition).
+  built, and only later offsets pass (a join against one row per partition,
+  broadcast after a size check).
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordline.operators import aggregates as A
 from recordline.operators.decode import decode_fields
+from recordline.operators.joins import sized_broadcast
 from recordline.schema import ZONE_TOPICS
 from recordline.session import work_path
 from recordline.sources.messages import message_stream, on_topics
@@ -49,7 +50,7 @@ def end_offsets(batch_log: DataFrame) -> DataFrame:
 
 def from_tail(stream: DataFrame, ends: DataFrame) -> DataFrame:
     """Keep only messages after the recorded end of their partition (new partitions pass whole)."""
-    j = stream.join(F.broadcast(ends), on=["topic", "partition"], how="left")
+    j = stream.join(sized_broadcast(ends), on=["topic", "partition"], how="left")
     return j.filter(F.col("_end").isNull() | (F.col("offset") > F.col("_end"))).drop("_end")
 
 
