@@ -28,8 +28,8 @@ from recordline.operators import aggregates as A
 from recordline.operators.decode import decode_fields
 from recordline.operators.joins import sized_broadcast
 from recordline.schema import ZONE_TOPICS
-from recordline.session import work_path
-from recordline.sources.messages import message_stream, on_topics
+from recordline.session import is_dir, path_exists, table_path, work_path
+from recordline.sources.messages import message_log, message_stream, on_topics
 
 ZONE_QUERY = "conteo_por_zona"
 STATE_QUERY = "ingresos_por_estado"
@@ -38,9 +38,37 @@ TALLY_QUERY = "conteo_por_topico"
 PROGRESS_QUERY = "progreso_por_particion"
 
 
-def log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message log table of a folder of tables, read as a stream of its files."""
-    return message_stream(spark, base_dir, glob="topic_messages.parquet", max_files_per_trigger=max_files_per_trigger)
+def log_stream(
+    spark: SparkSession,
+    base_dir: str,
+    max_files_per_trigger: int | None = None,
+    starting: str = "earliest",
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """The message log table of a folder of tables, read as a stream of its files.
+
+    With ``starting="latest"`` the query skips what the log holds when it is
+    first started; the recorded end offsets are kept beside the checkpoint,
+    so a restarted query resumes instead of skipping again.
+    """
+    table = table_path(base_dir, "topic_messages")
+    if is_dir(spark, table):
+        stream = message_stream(spark, table, max_files_per_trigger=max_files_per_trigger)
+    else:
+        stream = message_stream(spark, base_dir, glob="topic_messages.parquet", max_files_per_trigger=max_files_per_trigger)
+    if starting == "earliest":
+        return stream
+    if starting != "latest" or checkpoint is None:
+        raise ValueError("starting is 'earliest' or 'latest'; 'latest' needs the query's checkpoint folder")
+    return from_tail(stream, recorded_end_offsets(spark, message_log(spark, base_dir, decoding=False), checkpoint))
+
+
+def recorded_end_offsets(spark: SparkSession, batch_log: DataFrame, checkpoint: str) -> DataFrame:
+    """End offsets saved when a query is first started, read back on every later start."""
+    path = f"{checkpoint.rstrip('/')}_start_offsets"
+    if not path_exists(spark, path):
+        end_offsets(batch_log).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def end_offsets(batch_log: DataFrame) -> DataFrame:
@@ -103,16 +131,31 @@ def start_live(
 class LiveJob:
     """Several live queries over one decoded stream, each with its own offsets and state."""
 
+    spark: SparkSession
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
-    def await_all(self, timeout: float | None = None) -> None:
-        """Wait for every query to end; the first failure of any query is raised."""
-        for q in self.queries.values():
-            q.awaitTermination(timeout)
-        for q in self.queries.values():
-            err = q.exception()
-            if err is not None:
-                raise err
+    def await_all(self) -> None:
+        """Wait until every query has ended.
+
+        Whichever query fails first, the others are stopped and its error is
+        raised at once, instead of waiting on a query that still runs.
+        """
+        running = dict(self.queries)
+        while running:
+            try:
+                self.spark.streams.awaitAnyTermination()
+            except Exception:
+                self.stop()
+                raise
+            self.spark.streams.resetTerminated()
+            for name, q in list(running.items()):
+                if q.isActive:
+                    continue
+                del running[name]
+                err = q.exception()
+                if err is not None:
+                    self.stop()
+                    raise err
 
     def stop(self) -> None:
         for q in self.queries.values():
@@ -120,6 +163,7 @@ class LiveJob:
 
 
 def start_live_job(
+    spark: SparkSession,
     stream: DataFrame,
     checkpoint_root: str,
     names: tuple[str, ...] = (ZONE_QUERY, STATE_QUERY),
@@ -127,7 +171,7 @@ def start_live_job(
     trigger: dict | None = None,
 ) -> LiveJob:
     """Start the named live queries over one stream, concurrently."""
-    job = LiveJob()
+    job = LiveJob(spark)
     try:
         for n in names:
             job.queries[n] = start_live(LIVE_QUERIES[n](stream), n, f"{checkpoint_root.rstrip('/')}/{n}", sink, trigger)

@@ -179,3 +179,42 @@ def test_two_subscribers_each_get_everything(spark, sf001, tmp_path):
     b = streams.archive_subscription(spark, sf001, run_id="r", subscriber="beto", root=str(tmp_path / "b"))
     assert _rows(a) == _rows(b)
     assert S.group_name(spark, "r", "  Ana\t") == "grupo-r-ana"
+
+
+def test_start_at_tail_of_a_table_folder(spark, sf001, tmp_path):
+    table = tmp_path / "tables" / "topic_messages.parquet"
+    _split(sf001, str(table), 4, 0, 3)
+    ck = str(tmp_path / "ck-tail")
+    base = str(tmp_path / "tables")
+    ends = L.end_offsets(spark.read.parquet(str(table))).collect()
+
+    def run():
+        stream = L.log_stream(spark, base, starting="latest", checkpoint=ck)
+        q = L.start_live(A.topic_tally(stream), "tail_folder", ck, trigger={"availableNow": True})
+        q.awaitTermination()
+        assert q.exception() is None
+        return {r.topic: r.messages for r in spark.table("tail_folder").collect()}
+
+    assert set(run().values()) == {0}
+    _split(sf001, str(table), 4, 3, 4)
+    got = run()
+    end = {(r.topic, r.partition): r._end for r in ends}
+    later = [r for r in pq.read_table(str(table)).to_pylist()
+             if r["offset"] > end.get((r["topic"], r["partition"]), -1)]
+    want = {t: sum(1 for r in later if r["topic"] == t) for t in ZONE_TOPICS}
+    assert got == want and sum(want.values()) > 0
+
+
+def test_live_job_reports_the_first_failure(spark, sf001, tmp_path):
+    src = str(tmp_path / "log")
+    _split(sf001, src, 2)
+    stream = message_stream(spark, src)
+    job = L.LiveJob(spark)
+    job.queries["fine"] = L.start_live(L.zone_counts(stream), "fine", str(tmp_path / "c1"), trigger={"processingTime": "1 second"})
+    # made up for the test: a query that fails on its first batch
+    broken = stream.select(F.assert_true(F.lit(False), "broken query").alias("x")).groupBy("x").count()
+    job.queries["broken"] = L.start_live(broken, "broken", str(tmp_path / "c2"))
+    with pytest.raises(Exception, match="broken query"):
+        job.await_all()
+    job.queries["fine"].awaitTermination(30)
+    assert not job.queries["fine"].isActive
