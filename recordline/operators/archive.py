@@ -92,18 +92,30 @@ def _csv_value(raw: Column, field) -> tuple[Column, Column]:
 
 
 def parse_csv_records(records: DataFrame) -> DataFrame:
-    """Parse assembled records; ``_ok`` marks exactly 16 fields that all convert."""
+    """Parse assembled records; ``_ok`` marks exactly 16 fields that all convert.
+
+    ``_fields_ok`` tells whether the record had 16 fields, ``_bad`` lists
+    the fields whose text does not convert.
+    """
     n = len(RECORD_FIELDS)
     schema = ", ".join(f"c{i} string" for i in range(n + 2))
     parsed = F.from_csv(F.concat("text", F.lit("," + _SENTINEL)), schema, CSV_READ_OPTIONS)
     r = records.withColumn("_p", parsed)
-    ok = (r["_p"][f"c{n}"] == _SENTINEL) & r["_p"][f"c{n + 1}"].isNull()
-    cols, bad = [], F.lit(False)
+    count_ok = (r["_p"][f"c{n}"] == _SENTINEL) & r["_p"][f"c{n + 1}"].isNull()
+    cols, flags = [], []
     for i, f in enumerate(RECORD_FIELDS):
         v, b = _csv_value(r["_p"][f"c{i}"], f)
         cols.append(v.alias(f.name))
-        bad = bad | b
-    return r.select("file_name", "line_no", "text", *cols, (ok & ~bad).alias("_ok"))
+        flags.append(F.when(b, F.lit(f.name)))
+    bad = F.filter(F.array(*flags), lambda x: x.isNotNull())
+    return r.select(
+        "file_name",
+        "line_no",
+        "text",
+        *cols,
+        F.coalesce(count_ok, F.lit(False)).alias("_fields_ok"),
+        bad.alias("_bad"),
+    ).withColumn("_ok", F.col("_fields_ok") & (F.size("_bad") == 0))
 
 
 def reload_csv_archive(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -118,6 +130,27 @@ def csv_quarantine(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     return p.filter(~F.col("_ok")).select("file_name", "line_no", "text")
 
 
+def archive_quarantine(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Every archive line (JSON) or record (CSV) the readers leave out, with the reason.
+
+    Reasons: ``not_a_json_object`` for JSON lines; ``wrong_field_count`` or
+    ``unparsable_value`` (with the fields in ``fields``) for CSV records.
+    """
+    j = json_quarantine(lines).select(
+        *LINE_KEYS,
+        F.lit("not_a_json_object").alias("reason"),
+        F.array().cast("array<string>").alias("fields"),
+        F.col("line").alias("text"),
+    )
+    c = parse_csv_records(csv_records(lines, chunk)).filter(~F.col("_ok")).select(
+        *LINE_KEYS,
+        F.when(~F.col("_fields_ok"), F.lit("wrong_field_count")).otherwise(F.lit("unparsable_value")).alias("reason"),
+        F.when(F.col("_fields_ok"), F.col("_bad")).otherwise(F.array().cast("array<string>")).alias("fields"),
+        "text",
+    )
+    return j.unionByName(c)
+
+
 def archived_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Records of both formats with a non-null id."""
     both = reload_json_archive(lines).unionByName(reload_csv_archive(lines, chunk))

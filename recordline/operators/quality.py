@@ -165,3 +165,28 @@ def out_of_order_messages(messages: DataFrame, chunk: int = DEFAULT_CHUNK) -> Da
         (F.unix_micros("max_earlier_timestamp") - F.unix_micros("timestamp")).alias("delay_us"),
     )
 
+
+
+def rejection_reasons(messages: DataFrame) -> DataFrame:
+    """Why each refused zone-topic payload was refused.
+
+    One row per distinct refused position: ``reason`` is the first failing
+    check in the order null value, invalid UTF-8, not one JSON object, text
+    after the object, mistyped field; ``fields`` lists every mistyped field.
+    """
+    zone = D.distinct_positions(messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "value"))
+    c = D.classify_messages(zone).filter(~F.col(D.ACCEPTED))
+    parsed = F.col(D.PARSED)
+    value = F.col("value")
+    mistyped = F.filter(
+        F.array(*[F.when(~P.fits(parsed[f.name], f), F.lit(f.name)) for f in RECORD_FIELDS]),
+        lambda x: x.isNotNull(),
+    )
+    reason = (
+        F.when(value.isNull(), F.lit("null_value"))
+        .when(~F.coalesce(F.is_valid_utf8(P.payload_text(value)), F.lit(False)), F.lit("invalid_utf8"))
+        .when(~P.is_object(parsed), F.lit("not_a_json_object"))
+        .when(~P.nothing_after_object(value), F.lit("text_after_object"))
+        .otherwise(F.lit("mistyped_field"))
+    )
+    return D.computed(c, reason.alias("reason"), mistyped.alias("fields")).select(*POSITION, "reason", "fields")

@@ -70,6 +70,10 @@ def reload_csv_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return Arc.reload_csv_archive(_lines(spark, base_dir))
 
 
+def archive_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Arc.archive_quarantine(_lines(spark, base_dir))
+
+
 def dedupe_archive_replays(spark: SparkSession, base_dir: str) -> DataFrame:
     return Arc.dedupe_archive_replays(Arc.archived_records(_lines(spark, base_dir)))
 

@@ -37,6 +37,10 @@ def run_completeness(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT
     return Q.run_completeness(D.fill_absent_fields(message_log(spark, base_dir), run_id, keep=()))
 
 
+def rejection_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.rejection_reasons(message_log(spark, base_dir))
+
+
 def out_of_order_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late messages; the distinct (position, timestamp) list is written once, then scanned."""
     path = work_path(spark, "timed_positions", unique=True)

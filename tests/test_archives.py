@@ -201,3 +201,17 @@ def test_republish(spark, sf001):
     for r in got:
         v = json.loads(r.value)
         assert r.key == str(v["id_persona"]).encode() and r.topic == v["topic_destino"] and len(v) == 16
+
+
+def test_archive_quarantine_complements_readers(spark, data_root):
+    base = os.path.join(data_root, "sf0.1")
+    q = A.archive_quarantine(spark, base).collect()
+    kept = {(r.file_name, r.line_no) for r in A.reload_json_archive(spark, base).collect()}
+    kept |= {(r.file_name, r.line_no) for r in A.reload_csv_archive(spark, base).collect()}
+    files = _lines(base)
+    json_lines = {(f, n) for f, ls in files.items() if f.endswith(".json") for n, _ in ls}
+    out = {(r.file_name, r.line_no) for r in q}
+    assert not (out & kept)
+    assert json_lines <= out | kept
+    reasons = collections.Counter(r.reason for r in q)
+    assert reasons["wrong_field_count"] == 3 and reasons["not_a_json_object"] > 0

@@ -206,3 +206,24 @@ def test_sql_script_loads_in_sqlite(spark, sf001, tmp_path):
     con.executescript("\n".join(stmts))
     n, nulls = con.execute("SELECT count(*), sum(ingreso_mensual IS NULL) FROM personas_demo").fetchone()
     assert n == len(stmts) - 1 and nulls >= 0
+
+
+def test_rejection_reasons(spark, case):
+    base, _, by_pos = case
+    got = {(g.topic, g.partition, g.offset): (g.reason, tuple(g.fields)) for g in checks.rejection_reasons(spark, base).collect()}
+    want_keys = {k for k, r in by_pos.items() if k[0] in ZONE_TOPICS and not M.accepted(r["value"])}
+    assert set(got) == want_keys
+    for k, (reason, fields) in got.items():
+        raw = by_pos[k]["value"]
+        if reason == "null_value":
+            assert raw is None
+        elif reason == "invalid_utf8":
+            with pytest.raises(UnicodeDecodeError):
+                raw.decode("utf-8")
+        elif reason == "mistyped_field":
+            obj = M.strict_parse(raw)
+            assert obj is not None
+            assert list(fields) == [f for f, kind in M.FIELDS if f in obj and not M.fits(kind, obj[f])]
+        else:
+            assert M.strict_parse(raw) is None
+    assert {r for r, _ in got.values()} >= {"not_a_json_object", "mistyped_field", "text_after_object", "invalid_utf8"}
