@@ -190,3 +190,26 @@ def rejection_reasons(messages: DataFrame) -> DataFrame:
         .otherwise(F.lit("mistyped_field"))
     )
     return D.computed(c, reason.alias("reason"), mistyped.alias("fields")).select(*POSITION, "reason", "fields")
+
+
+def lateness_by_topic(late: DataFrame, positions: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per topic: messages, late messages, and the median, 95th and 100th percentile delay.
+
+    ``late`` is the output of ``out_of_order_messages``.  The delays say how
+    long a watermark must wait so that an event-time window over the topic
+    drops no message.
+    """
+    totals = positions.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
+    stats = late.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("late_messages"),
+        F.percentile_approx("delay_us", [0.5, 0.95], accuracy).alias("_q"),
+        F.max("delay_us").alias("max_delay_us"),
+    )
+    return totals.join(stats, on="topic", how="left").select(
+        "topic",
+        "messages",
+        F.coalesce("late_messages", F.lit(0)).alias("late_messages"),
+        F.col("_q")[0].alias("p50_delay_us"),
+        F.col("_q")[1].alias("p95_delay_us"),
+        "max_delay_us",
+    )

@@ -41,11 +41,20 @@ def rejection_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.rejection_reasons(message_log(spark, base_dir))
 
 
-def out_of_order_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Late messages; the distinct (position, timestamp) list is written once, then scanned."""
+def _timed_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct (position, timestamp) list, written once and scanned by the lateness jobs."""
     path = work_path(spark, "timed_positions", unique=True)
     D.distinct_positions(message_log(spark, base_dir, decoding=False).select(*D.POSITION, "timestamp")).write.parquet(path)
-    return Q.out_of_order_messages(spark.read.parquet(path))
+    return spark.read.parquet(path)
+
+
+def out_of_order_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.out_of_order_messages(_timed_positions(spark, base_dir))
+
+
+def lateness_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    pos = _timed_positions(spark, base_dir)
+    return Q.lateness_by_topic(Q.out_of_order_messages(pos), pos)
 
 
 def dedupe_replayed_positions(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

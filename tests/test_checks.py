@@ -227,3 +227,25 @@ def test_rejection_reasons(spark, case):
         else:
             assert M.strict_parse(raw) is None
     assert {r for r, _ in got.values()} >= {"not_a_json_object", "mistyped_field", "text_after_object", "invalid_utf8"}
+
+
+def test_lateness_by_topic(spark, case):
+    base, _, by_pos = case
+    got = {g.topic: g for g in checks.lateness_by_topic(spark, base).collect()}
+    parts = collections.defaultdict(list)
+    for (t, p, o), r in by_pos.items():
+        parts[(t, p)].append((o, r["timestamp"]))
+    delays = collections.defaultdict(list)
+    for (t, p), rows in parts.items():
+        rows.sort()
+        top = None
+        for o, ts in rows:
+            if top is not None and top > ts:
+                delays[t].append((top - ts) // dt.timedelta(microseconds=1))
+            top = ts if top is None else max(top, ts)
+    assert set(got) == {t for t, _ in parts}
+    for t, g in got.items():
+        assert g.messages == sum(len(v) for (tt, _), v in parts.items() if tt == t)
+        assert g.late_messages == len(delays[t])
+        if delays[t]:
+            assert g.max_delay_us == max(delays[t]) and g.p50_delay_us in delays[t]
