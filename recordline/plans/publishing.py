@@ -80,3 +80,24 @@ SELECT topic,
                   WHEN 'datos-usuarios-zona5' THEN 'zona5' ELSE 'zona-desconocida' END AS zona
 FROM (SELECT topic FROM topic_catalog UNION SELECT topic FROM topic_messages)
 """
+
+VALIDATE_PERSON_RECORDS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM person_records),
+v AS (
+  SELECT demo_id, id_persona, 'edad' AS field FROM d WHERE edad NOT BETWEEN 18 AND 65
+  UNION ALL SELECT demo_id, id_persona, 'antiguedad_anos' FROM d WHERE antiguedad_anos NOT BETWEEN 1 AND 15
+  UNION ALL SELECT demo_id, id_persona, 'ingreso_mensual' FROM d
+    WHERE isnan(ingreso_mensual) OR ingreso_mensual NOT BETWEEN 8000 AND 65000
+  UNION ALL SELECT demo_id, id_persona, 'genero' FROM d WHERE genero NOT IN ('M', 'F')
+  UNION ALL SELECT demo_id, id_persona, 'fecha_registro' FROM d
+    WHERE fecha_registro IS NOT NULL AND (NOT regexp_full_match(fecha_registro, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+       OR try_strptime(fecha_registro, '%Y-%m-%d %H:%M:%S') IS NULL)
+  UNION ALL SELECT demo_id, id_persona, 'nombre' FROM d
+    WHERE nombre = '' OR regexp_matches(nombre, '^\\s|\\s$') OR length(nombre) > 100
+  UNION ALL SELECT demo_id, id_persona, 'apellido' FROM d
+    WHERE apellido = '' OR regexp_matches(apellido, '^\\s|\\s$') OR length(apellido) > 100
+  UNION ALL SELECT demo_id, id_persona, 'ciudad' FROM d
+    WHERE ciudad = '' OR regexp_matches(ciudad, '^\\s|\\s$') OR length(ciudad) > 100
+)
+SELECT DISTINCT * FROM v
+"""
