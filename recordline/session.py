@@ -81,3 +81,10 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from recordline.operators.joins import sized_broadcast
 from recordline.operators.positions import LATEST_COLUMNS, identified_records, latest_per_person
 from recordline.schema import DEFAULT_RUN_ID
-from recordline.session import path_exists
+from recordline.session import path_exists, remove_own_path
 
 BUCKET = "_bucket"
 
@@ -32,6 +32,7 @@ def merge_batch(
     stage = f"{table}_stage/batch_id={batch_id}"
     winners.write.mode("overwrite").parquet(stage)
     incoming = spark.read.parquet(stage)
+    written = [stage]
     if not path_exists(spark, table):
         src = incoming
     else:
@@ -42,8 +43,13 @@ def merge_batch(
         merged = merged.withColumn(BUCKET, _bucket(buckets))
         merged_path = f"{table}_stage/merged_batch_id={batch_id}"
         merged.write.mode("overwrite").parquet(merged_path)
+        written.append(merged_path)
         src = spark.read.parquet(merged_path)
     src.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
+    # The staged copies of this batch were written above; once the table holds
+    # the merge they are no longer needed (a replay writes them again).
+    for path in written:
+        remove_own_path(spark, path)
 
 
 def upsert_person_table(
