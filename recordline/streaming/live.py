@@ -134,28 +134,27 @@ class LiveJob:
     spark: SparkSession
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
-    def await_all(self) -> None:
-        """Wait until every query has ended.
+    def await_all(self, poll_seconds: float = 0.5) -> None:
+        """Wait until every query of this job has ended.
 
         Whichever query fails first, the others are stopped and its error is
-        raised at once, instead of waiting on a query that still runs.
+        raised at once, instead of waiting on a query that still runs.  Only
+        this job's queries are watched, not others of the session.
         """
         running = dict(self.queries)
         while running:
-            try:
-                self.spark.streams.awaitAnyTermination()
-            except Exception:
-                self.stop()
-                raise
-            self.spark.streams.resetTerminated()
             for name, q in list(running.items()):
-                if q.isActive:
-                    continue
-                del running[name]
-                err = q.exception()
-                if err is not None:
+                try:
+                    ended = q.awaitTermination(poll_seconds / max(len(running), 1))
+                except Exception:
                     self.stop()
-                    raise err
+                    raise
+                if ended or not q.isActive:
+                    del running[name]
+                    err = q.exception()
+                    if err is not None:
+                        self.stop()
+                        raise err
 
     def stop(self) -> None:
         for q in self.queries.values():
