@@ -2,7 +2,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from recordline.operators import decode as D
 from recordline.schema import FIELD_NAMES, ZONE_TOPICS
