@@ -1,0 +1,54 @@
+"""The producer as a streaming job: generate, route, encode and publish.
+
+Each micro-batch takes the next ids from the rate source, builds their
+records, encodes them as keyed JSON messages routed round-robin to the zone
+topics, and writes them to per-topic folders (or, with a Kafka connector,
+to the topics).  The per-topic tally of every batch is observed during its
+write and appended to a small tally table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from recordline.operators.generate import stream_records
+from recordline.operators.publish import publish_messages
+from recordline.sinks.topics import write_to_kafka, write_to_topic_folders
+
+
+def _publish_batch(spark: SparkSession, records: DataFrame, batch_id: int, out: str, kafka: str | None) -> None:
+    msgs = publish_messages(records.drop("topic_destino", "zona"))
+    if kafka:
+        tally = write_to_kafka(msgs, kafka)
+    else:
+        tally = write_to_topic_folders(msgs, f"{out}/messages/batch_id={batch_id}", mode="overwrite")
+    row = {"batch_id": int(batch_id), **{k: int(v) for k, v in tally.items()}}
+    spark.createDataFrame([row]).write.mode("overwrite").parquet(f"{out}/tally/batch_id={batch_id}")
+
+
+def start_producer(
+    spark: SparkSession,
+    out: str,
+    rows_per_batch: int,
+    seed: int = 0,
+    run_id: str = "presentacion_1",
+    kafka_servers: str | None = None,
+    trigger: dict | None = None,
+):
+    """Start publishing ``rows_per_batch`` new synthetic records per micro-batch; returns the query."""
+    w = (
+        stream_records(spark, rows_per_batch, seed, run_id)
+        .writeStream.foreachBatch(lambda df, bid: _publish_batch(spark, df, bid, out, kafka_servers))
+        .option("checkpointLocation", f"{out}/checkpoint")
+    )
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
+def published_tally(spark: SparkSession, out: str) -> DataFrame:
+    """Messages published per zone topic and in total, summed over all batches so far."""
+    t = spark.read.parquet(f"{out}/tally")
+    cols = [c for c in t.columns if c != "batch_id"]
+    return t.agg(*[F.sum(c).alias(c) for c in cols])

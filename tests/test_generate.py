@@ -52,3 +52,30 @@ def test_stream_records(spark, tmp_path):
     for r in rows:
         w = want[r.id_persona]
         assert (r.nombre, r.edad, r.ingreso_mensual) == (w.nombre, w.edad, w.ingreso_mensual)
+
+
+def test_streaming_producer(spark, tmp_path):
+    import time
+
+    from recordline.operators import decode as D
+    from recordline.streaming.producer import published_tally, start_producer
+
+    out = str(tmp_path / "pub")
+    q = start_producer(spark, out, rows_per_batch=30, seed=5, trigger={"processingTime": "200 milliseconds"})
+    try:
+        deadline = time.time() + 60
+        while (q.lastProgress is None or q.lastProgress["batchId"] < 3) and time.time() < deadline:
+            time.sleep(0.3)
+    finally:
+        q.stop()
+    msgs = spark.read.parquet(f"{out}/messages")
+    n = msgs.count()
+    assert n >= 90 and n % 30 == 0
+    tally = published_tally(spark, out).first()
+    assert tally["total"] == n
+    dec = D.decode_messages(msgs.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0).cast("long")), keep=("topic",))
+    assert dec.filter(F.col("topic") != F.col("topic_destino")).count() == 0
+    want = {r.id_persona: r for r in generate_records(spark, n, seed=5).collect()}
+    for r in dec.collect():
+        w = want[r.id_persona]
+        assert (r.nombre, r.edad, r.estado) == (w.nombre, w.edad, w.estado)
