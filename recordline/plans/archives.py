@@ -62,12 +62,20 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "archive_lines")
 
 
-def reload_json_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Arc.reload_json_archive(_lines(spark, base_dir))
+def reload_json_archive(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed records of the JSON archive lines; lines that are not records go to ``quarantine``."""
+    quarantine = quarantine or work_path(spark, "json_quarantine", unique=True)
+    lines = _lines(spark, base_dir)
+    Arc.json_quarantine(lines).write.parquet(quarantine)
+    return Arc.reload_json_archive(lines)
 
 
-def reload_csv_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Arc.reload_csv_archive(_lines(spark, base_dir))
+def reload_csv_archive(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed records of the CSV archive files; broken records go to ``quarantine``."""
+    quarantine = quarantine or work_path(spark, "csv_quarantine", unique=True)
+    lines = _lines(spark, base_dir)
+    Arc.csv_quarantine(lines).write.parquet(quarantine)
+    return Arc.reload_csv_archive(lines)
 
 
 def archive_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

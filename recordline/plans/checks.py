@@ -9,12 +9,16 @@ from recordline.operators import positions as Pos
 from recordline.operators import quality as Q
 from recordline.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from recordline.session import work_path
+from recordline.streaming import upsert as U
 from recordline.sources.messages import message_log
 from recordline.sources.tables import read_table
 
 
-def field_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.field_rule_violations(message_log(spark, base_dir))
+def field_rule_violations(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the quarantine of rule-breaking (position, field) pairs and return it."""
+    out_path = out_path or work_path(spark, "rule_quarantine", unique=True)
+    Q.field_rule_violations(message_log(spark, base_dir)).write.parquet(out_path)
+    return spark.read.schema("topic string, partition int, offset bigint, field string").parquet(out_path)
 
 
 def absent_field_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,8 +72,17 @@ def producer_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return Pos.producer_retry_duplicates(message_log(spark, base_dir, decoding=False))
 
 
-def latest_record_per_person(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID) -> DataFrame:
-    return Pos.latest_record_per_person(message_log(spark, base_dir), run_id)
+def latest_record_per_person(
+    spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID, table: str | None = None, buckets: int = 64
+) -> DataFrame:
+    """Merge the whole log into the person table keyed by (demo_id, id_persona) and return the table.
+
+    The merge is the same one the streaming upsert applies per micro-batch,
+    so a table built here can be kept current by the stream afterwards.
+    """
+    table = table or work_path(spark, "person_table", unique=True)
+    U.merge_batch(spark, message_log(spark, base_dir), 0, table, run_id, buckets)
+    return U.person_table(spark, table)
 
 
 # The result of each job stated independently in SQL (DuckDB dialect, tables

@@ -45,12 +45,24 @@ def publish_person_records(spark: SparkSession, base_dir: str, out_path: str | N
     msgs = Pub.publish_messages(_records(spark, base_dir))
     tally = write_to_topic_folders(msgs, out_path, extra=("demo_id", "id_persona"))
     log.info("published per topic: %s", tally)
+    _write_tally(spark, tally, f"{out_path}_tally")
     schema = "demo_id string, id_persona bigint, topic string, key binary, value binary"
     return spark.read.schema(schema).parquet(out_path).select("demo_id", "id_persona", "topic", "key", "value")
 
 
-def validate_person_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.validate_person_records(_records(spark, base_dir))
+def _write_tally(spark: SparkSession, tally: dict[str, int], path: str) -> None:
+    """Keep the per-topic tally of a publish as a one-row table."""
+    spark.createDataFrame([{k: int(v) for k, v in tally.items()}]).write.mode("overwrite").parquet(path)
+
+
+def validate_person_records(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Quarantine pending rows that break the producer's rules, publish only the others.
+
+    Returns the quarantine: one row per (demo_id, id_persona, field) broken.
+    """
+    out_path = out_path or work_path(spark, "validated_publish", unique=True)
+    publish_valid_person_records(spark, base_dir, f"{out_path}/messages", f"{out_path}/quarantine")
+    return spark.read.schema("demo_id string, id_persona bigint, field string").parquet(f"{out_path}/quarantine")
 
 
 def publish_valid_person_records(spark: SparkSession, base_dir: str, out_path: str, quarantine_path: str) -> dict[str, int]:
@@ -60,7 +72,9 @@ def publish_valid_person_records(spark: SparkSession, base_dir: str, out_path: s
     bad.write.mode("overwrite").parquet(quarantine_path)
     flagged = spark.read.parquet(quarantine_path).select("demo_id", "id_persona").distinct()
     clean = records.join(flagged, on=["demo_id", "id_persona"], how="left_anti")
-    return write_to_topic_folders(Pub.publish_messages(clean), out_path)
+    tally = write_to_topic_folders(Pub.publish_messages(clean), out_path)
+    _write_tally(spark, tally, f"{out_path}_tally")
+    return tally
 
 
 # The result of each job stated independently in SQL (DuckDB dialect, tables
