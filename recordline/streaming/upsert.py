@@ -25,30 +25,34 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("demo_id", "id_persona"), F.lit(buckets)).cast("int")
 
 
+def _write_buckets(df: DataFrame, table: str) -> None:
+    """Replace the buckets present in ``df``; one writer per bucket, so one file per bucket folder."""
+    df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        BUCKET
+    ).parquet(table)
+
+
 def merge_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, table: str, run_id: str, buckets: int
 ) -> None:
     winners = latest_per_person(identified_records(batch, run_id)).withColumn(BUCKET, _bucket(buckets))
+    if not path_exists(spark, table):
+        _write_buckets(winners, table)
+        return
+    # The table is read and rewritten in the same batch, so the merge goes
+    # through staged copies first.
     stage = f"{table}_stage/batch_id={batch_id}"
     winners.write.mode("overwrite").parquet(stage)
     incoming = spark.read.parquet(stage)
-    written = [stage]
-    if not path_exists(spark, table):
-        src = incoming
-    else:
-        current = spark.read.parquet(table)
-        touched = sized_broadcast(incoming.select(BUCKET).distinct(), max_rows=buckets)
-        current = current.join(touched, on=BUCKET, how="left_semi").select(*LATEST_COLUMNS, BUCKET)
-        merged = latest_per_person(current.unionByName(incoming.select(*LATEST_COLUMNS, BUCKET)).drop(BUCKET))
-        merged = merged.withColumn(BUCKET, _bucket(buckets))
-        merged_path = f"{table}_stage/merged_batch_id={batch_id}"
-        merged.write.mode("overwrite").parquet(merged_path)
-        written.append(merged_path)
-        src = spark.read.parquet(merged_path)
-    src.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
+    touched = sized_broadcast(incoming.select(BUCKET).distinct(), max_rows=buckets)
+    current = spark.read.parquet(table).join(touched, on=BUCKET, how="left_semi").select(*LATEST_COLUMNS, BUCKET)
+    merged = latest_per_person(current.unionByName(incoming.select(*LATEST_COLUMNS, BUCKET)).drop(BUCKET))
+    merged_path = f"{table}_stage/merged_batch_id={batch_id}"
+    merged.withColumn(BUCKET, _bucket(buckets)).write.mode("overwrite").parquet(merged_path)
+    _write_buckets(spark.read.parquet(merged_path), table)
     # The staged copies of this batch were written above; once the table holds
     # the merge they are no longer needed (a replay writes them again).
-    for path in written:
+    for path in (stage, merged_path):
         remove_own_path(spark, path)
 
 
