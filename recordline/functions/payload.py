@@ -94,19 +94,25 @@ def json_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def kinds_of(parsed: Column, fields: tuple[str, ...] | None = None) -> Column:
+    """A struct holding the JSON type of each kept key, so it is derived once per row."""
+    names = [f.name for f in RECORD_FIELDS if fields is None or f.name in fields]
+    return F.struct(*[json_kind(parsed[n]).alias(n) for n in names])
+
+
 def _is_number(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
-def typed_value(v: Column, field: Field) -> Column:
+def typed_value(v: Column, field: Field, kind: Column | None = None) -> Column:
     """The value as its record type; NULL when absent, JSON null or mistyped.
 
     Integers must be whole JSON numbers in the signed 32-bit range; the income
     takes any JSON number (integers widen, ``NaN`` stays NaN) but not text;
     the flag takes only true or false; text fields take strings, and numbers
-    as their JSON text.
+    as their JSON text.  ``kind`` is the value's JSON type when already known.
     """
-    kind = json_kind(v)
+    kind = json_kind(v) if kind is None else kind
     if field.kind == "int":
         return F.when(kind == "BIGINT", F.try_variant_get(v, "$", "int"))
     if field.kind == "double":
@@ -116,10 +122,10 @@ def typed_value(v: Column, field: Field) -> Column:
     return F.when(kind == "STRING", F.try_variant_get(v, "$", "string")).when(_is_number(kind), F.to_json(v))
 
 
-def fits(v: Column, field: Field) -> Column:
+def fits(v: Column, field: Field, kind: Column | None = None) -> Column:
     """A present, non-null value has the JSON type its field requires."""
-    kind = json_kind(v)
-    return v.isNull() | (kind == "VOID") | typed_value(v, field).isNotNull()
+    kind = json_kind(v) if kind is None else kind
+    return v.isNull() | (kind == "VOID") | typed_value(v, field, kind).isNotNull()
 
 
 def present(v: Column) -> Column:
@@ -127,19 +133,20 @@ def present(v: Column) -> Column:
     return v.isNotNull()
 
 
-def is_json_null(v: Column) -> Column:
-    return v.isNotNull() & (json_kind(v) == "VOID")
+def is_json_null(v: Column, kind: Column | None = None) -> Column:
+    kind = json_kind(v) if kind is None else kind
+    return v.isNotNull() & (kind == "VOID")
 
 
-def field_value(parsed: Column, name: str) -> Column:
+def field_value(parsed: Column, name: str, kinds: Column | None = None) -> Column:
     """Typed value of one record field from a parsed payload."""
-    return typed_value(parsed[name], FIELDS_BY_NAME[name])
+    return typed_value(parsed[name], FIELDS_BY_NAME[name], None if kinds is None else kinds[name])
 
 
-def all_fields_fit(parsed: Column) -> Column:
+def all_fields_fit(parsed: Column, kinds: Column | None = None) -> Column:
     cond = F.lit(True)
     for f in RECORD_FIELDS:
-        cond = cond & fits(parsed[f.name], f)
+        cond = cond & fits(parsed[f.name], f, None if kinds is None else kinds[f.name])
     return cond
 
 

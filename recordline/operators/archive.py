@@ -38,10 +38,8 @@ def _with_ext(lines: DataFrame, ext: str) -> DataFrame:
 
 def json_archive_lines(lines: DataFrame) -> DataFrame:
     """Classify .json archive lines: ``_ok`` and the parsed payload."""
-    parsed = P.parse_payload(F.col("line"))
-    return _with_ext(lines, ".json").select(
-        *LINE_KEYS, "line", parsed.alias(D.PARSED)
-    ).withColumn("_ok", P.well_formed(F.col("line"), F.col(D.PARSED)))
+    text = _with_ext(lines, ".json").select(*LINE_KEYS, "line", F.col("line").alias("value"))
+    return D.computed(D.with_parsed(text), P.well_formed(F.col("line"), F.col(D.PARSED)).alias("_ok"))
 
 
 def reload_json_archive(lines: DataFrame) -> DataFrame:

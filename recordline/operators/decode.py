@@ -26,6 +26,7 @@ from recordline.schema import (
 from recordline.sources.messages import on_topics
 
 PARSED = "_payload"
+KINDS = "_kinds"
 ACCEPTED = "_accepted"
 
 
@@ -46,19 +47,20 @@ def computed(df: DataFrame, *cols: Column) -> DataFrame:
 
 
 def with_parsed(messages: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
-    """Add the parsed payload struct as column ``_payload``, evaluated once per row.
+    """Add the parsed payload ``_payload`` and the JSON types of its keys ``_kinds``, once per row.
 
     The struct comes out of a one-element generator, so the optimizer cannot
     substitute the parse into every later filter condition that reads it
     (predicates are not pushed below a generator's output).
     """
-    return computed(messages, P.parse_payload(F.col("value"), fields).alias(PARSED))
+    parsed = computed(messages, P.parse_payload(F.col("value"), fields).alias(PARSED))
+    return computed(parsed, P.kinds_of(F.col(PARSED), fields).alias(KINDS))
 
 
 def decoded_fields(parsed: Column) -> list[Column]:
     """The 16 typed record fields; all NULL unless the payload is an object."""
     ok = P.is_object(parsed)
-    return [F.when(ok, P.field_value(parsed, n)).alias(n) for n in FIELD_NAMES]
+    return [F.when(ok, P.field_value(parsed, n, F.col(KINDS))).alias(n) for n in FIELD_NAMES]
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> DataFrame:
@@ -72,13 +74,13 @@ def decode_fields(messages: DataFrame, fields: tuple[str, ...], keep: tuple[str,
     """Permissive decode of only the named fields, for aggregates that need a few."""
     parsed = F.col(PARSED)
     ok = P.is_object(parsed)
-    typed = [F.when(ok, P.field_value(parsed, n)).alias(n) for n in fields]
+    typed = [F.when(ok, P.field_value(parsed, n, F.col(KINDS))).alias(n) for n in fields]
     return computed(with_parsed(messages.select(*keep, "value"), fields), *typed).select(*keep, *fields)
 
 
 def acceptance(parsed: Column) -> Column:
     """Strict verdict: well-formed UTF-8 JSON object whose known keys fit their types."""
-    return P.well_formed(F.col("value"), parsed) & P.all_fields_fit(parsed)
+    return P.well_formed(F.col("value"), parsed) & P.all_fields_fit(parsed, F.col(KINDS))
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -131,7 +133,8 @@ def filled_fields(parsed: Column, run_id: str) -> list[Column]:
     out = []
     for f in RECORD_FIELDS:
         v = parsed[f.name]
-        out.append(F.when(P.present(v), P.typed_value(v, f)).otherwise(_default(f, run_id)).alias(f.name))
+        kind = F.col(KINDS)[f.name]
+        out.append(F.when(P.present(v), P.typed_value(v, f, kind)).otherwise(_default(f, run_id)).alias(f.name))
     return out
 
 

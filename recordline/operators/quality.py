@@ -84,7 +84,7 @@ def field_rule_violations(messages: DataFrame) -> DataFrame:
     acc = D.classify_messages(messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "value")).filter(
         F.col(D.ACCEPTED)
     )
-    dec = D.computed(acc, *[P.field_value(F.col(D.PARSED), n).alias(n) for n in checked]).select(*POSITION, *checked)
+    dec = D.computed(acc, *[P.field_value(F.col(D.PARSED), n, F.col(D.KINDS)).alias(n) for n in checked]).select(*POSITION, *checked)
     return violations(dec, POSITION, producer_rules(check_zone=True)).distinct()
 
 
@@ -102,10 +102,11 @@ def absent_field_counts(messages: DataFrame) -> DataFrame:
     aggs = []
     for f in RECORD_FIELDS:
         v = F.col(D.PARSED)[f.name]
+        k = F.col(D.KINDS)[f.name]
         aggs += [
             F.count_if(v.isNull()).alias(f"{f.name}__absent"),
-            F.count_if(P.is_json_null(v)).alias(f"{f.name}__nulls"),
-            F.count_if(v.isNotNull() & ~P.is_json_null(v) & ~P.fits(v, f)).alias(f"{f.name}__mistyped"),
+            F.count_if(P.is_json_null(v, k)).alias(f"{f.name}__nulls"),
+            F.count_if(v.isNotNull() & ~P.is_json_null(v, k) & ~P.fits(v, f, k)).alias(f"{f.name}__mistyped"),
         ]
     row = wf.agg(*aggs)
     stack = ", ".join(f"'{f.name}', {f.name}__absent, {f.name}__nulls, {f.name}__mistyped" for f in RECORD_FIELDS)
@@ -123,7 +124,7 @@ def key_payload_mismatch(messages: DataFrame) -> DataFrame:
     acc = D.classify_messages(messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "key", "value")).filter(
         F.col(D.ACCEPTED)
     )
-    dec = D.computed(acc, P.field_value(F.col(D.PARSED), "id_persona").alias("id_persona")).select(
+    dec = D.computed(acc, P.field_value(F.col(D.PARSED), "id_persona", F.col(D.KINDS)).alias("id_persona")).select(
         *POSITION, "key", "id_persona"
     )
     id_bytes = F.col("id_persona").cast("string").cast("binary")
@@ -179,7 +180,7 @@ def rejection_reasons(messages: DataFrame) -> DataFrame:
     parsed = F.col(D.PARSED)
     value = F.col("value")
     mistyped = F.filter(
-        F.array(*[F.when(~P.fits(parsed[f.name], f), F.lit(f.name)) for f in RECORD_FIELDS]),
+        F.array(*[F.when(~P.fits(parsed[f.name], f, F.col(D.KINDS)[f.name]), F.lit(f.name)) for f in RECORD_FIELDS]),
         lambda x: x.isNotNull(),
     )
     reason = (
