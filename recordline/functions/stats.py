@@ -59,6 +59,3 @@ def mean_final(prefix: str) -> Column:
         .otherwise(exact)
     )
 
-
-def drop_parts(prefix: str) -> list[str]:
-    return [f"{prefix}_sum", f"{prefix}_n", f"{prefix}_dsum", f"{prefix}_bad"]
