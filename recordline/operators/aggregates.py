@@ -171,3 +171,25 @@ def top_keys_by_topic(messages: DataFrame, k: int = 10) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("topic", "rank", "key", "messages")
     )
+
+
+def _person_text(decoded: DataFrame):
+    """A text key for (demo_id, id_persona) that keeps a null run apart from any text."""
+    return F.when(F.col("id_persona").isNotNull(), F.to_json(F.struct("demo_id", "id_persona")))
+
+
+def people_sketches(decoded: DataFrame, keys: tuple[str, ...] = ("zona",), lg_config_k: int = 14) -> DataFrame:
+    """Mergeable HyperLogLog sketches of distinct people per group.
+
+    Sketches of separate slices of a log (days, files, micro-batches) can be
+    stored and later merged with ``merge_people_sketches``, so a very large
+    log is counted incrementally instead of re-read.
+    """
+    return decoded.groupBy(*keys).agg(F.hll_sketch_agg(_person_text(decoded), lg_config_k).alias("sketch"))
+
+
+def merge_people_sketches(sketches: DataFrame, keys: tuple[str, ...] = ("zona",)) -> DataFrame:
+    """Estimated distinct people per group from stored sketches."""
+    return sketches.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("people_estimate")
+    )

@@ -172,3 +172,17 @@ def test_top_keys(spark, case):
             want.add((t, i, k, n))
     got = {(g.topic, g.rank, bytes(g.key), g.messages) for g in J.top_keys_by_topic(spark, base).collect()}
     assert got == want
+
+
+def test_people_sketches_merge(spark, case):
+    from recordline.operators import aggregates as A
+    from recordline.sources.messages import message_log
+
+    base, rows, _ = case
+    dec = A.zone_decoded(message_log(spark, base), ("zona", "demo_id", "id_persona"), keep=("offset",))
+    halves = A.people_sketches(dec.filter("offset % 2 = 0")).unionByName(A.people_sketches(dec.filter("offset % 2 = 1")))
+    est = {r.zona: r.people_estimate for r in A.merge_people_sketches(halves).collect()}
+    exact = {r.zona: r.people for r in J.distinct_people_by_zone(spark, base).collect()}
+    assert set(est) == set(exact)
+    for z, v in exact.items():
+        assert abs(est[z] - v) <= 0.05 * v
