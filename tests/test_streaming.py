@@ -124,6 +124,10 @@ def test_archiver_resumes_exactly_once(spark, odd_dir, tmp_path):
     assert spark.read.text(f"{root}/sql").filter(F.col("value").startswith("INSERT")).count() == want.count()
     rejected = spark.read.parquet(f"{root}/quarantine").select(*POSITION)
     assert _rows(rejected) == _rows(D.reject_malformed_messages(message_log(spark, odd_dir)).select(*POSITION))
+    progress = {(r.topic, r.partition): r for r in S.archive_progress(spark, root).collect()}
+    positions = D.distinct_positions(message_log(spark, odd_dir).filter(F.col("topic").isin(list(ZONE_TOPICS))).select(*POSITION))
+    want = positions.groupBy("topic", "partition").agg(F.count("*").alias("n"), F.max("offset").alias("m")).collect()
+    assert {(r.topic, r.partition): (r.n, r.m) for r in want} == {k: (v.received, v.last_offset) for k, v in progress.items()}
 
 
 def test_upsert_equals_latest(spark, odd_dir, tmp_path):
