@@ -66,6 +66,7 @@ def test_fill_matches_model(spark, data_root):
             assert M.same(getattr(r, f), want[f]), (k, f)
 
 
+# Payloads made up for the test, many deliberately malformed: (bytes, accepted, decoded fields or None if open).
 EDGE = [
     (b"{}", True, {}),
     (b'{"edad": null}', True, {}),
@@ -113,6 +114,7 @@ def test_edge_payloads(spark):
 
 
 def test_nan_income_accepted(spark):
+    # a made-up payload with a bare NaN income
     df = spark.createDataFrame(
         [(b'{"ingreso_mensual": NaN, "edad": 3}', "datos-usuarios-zona2", 1, 5)],
         "value binary, topic string, partition int, offset bigint",
@@ -128,6 +130,7 @@ def test_nan_income_accepted(spark):
 def test_conform_sql_types(spark):
     from decimal import Decimal
 
+    # made-up payloads at the edges of the SQL column limits
     vals = [
         (b'{"ingreso_mensual": 2.675, "genero": "M"}', Decimal("2.68"), True),
         (b'{"ingreso_mensual": -2.675}', Decimal("-2.68"), True),
