@@ -23,62 +23,77 @@ def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def count_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records with an id per (zona, topic_destino) over the zone topics, zona ascending with nulls first."""
     return A.count_by_zone(A.zone_decoded(message_log(spark, base_dir), ZONE_KEYS))
 
 
 def mean_income_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean income and records with an id per state, ranked by the mean."""
     return A.mean_income_by_state(A.zone_decoded(message_log(spark, base_dir), INCOME_KEYS))
 
 
 def top_states_by_income(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten states with the highest mean income."""
     return A.top_states_by_income(A.zone_decoded(message_log(spark, base_dir), INCOME_KEYS))
 
 
 def topic_tally(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages per zone topic, zero where a topic has none."""
     return A.topic_tally(message_log(spark, base_dir, decoding=False))
 
 
 def topic_tally_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages per zone topic side by side in one row, with their total."""
     return A.topic_tally_wide(message_log(spark, base_dir, decoding=False))
 
 
 def partition_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per zone-topic partition: messages received, latest offset and the id at it."""
     return A.partition_progress(message_log(spark, base_dir))
 
 
 def distinct_people_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (demo_id, id_persona) pairs with an id per zone."""
     return A.distinct_people_by_zone(A.zone_decoded(message_log(spark, base_dir), PEOPLE_KEYS))
 
 
 def approx_distinct_people_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct people per zone (HyperLogLog, 1% standard error)."""
     return A.approx_distinct_people_by_zone(A.zone_decoded(message_log(spark, base_dir), PEOPLE_KEYS))
 
 
 def count_by_run_and_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records with an id per (demo_id, zona)."""
     return A.count_by_run_and_zone(A.zone_decoded(message_log(spark, base_dir), PEOPLE_KEYS))
 
 
 def mean_income_by_clean_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean finite income per folded state name."""
     return A.mean_income_by_clean_state(A.zone_decoded(message_log(spark, base_dir), INCOME_KEYS))
 
 
 def approx_income_quantiles_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Income quartiles per state within a 1% rank error."""
     return A.approx_income_quantiles_by_state(A.zone_decoded(message_log(spark, base_dir), ("estado", "ingreso_mensual")))
 
 
 def top_keys_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most frequent keys of each topic."""
     return A.top_keys_by_topic(message_log(spark, base_dir, decoding=False))
 
 
 def reject_malformed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct zone-topic positions whose payload is refused, with the raw bytes."""
     return D.reject_malformed_messages(message_log(spark, base_dir))
 
 
 def fill_absent_fields(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID) -> DataFrame:
+    """Accepted payloads normalised to 16 fields, absent keys given their defaults."""
     return D.fill_absent_fields(message_log(spark, base_dir), run_id)
 
 
 def conform_sql_types(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID) -> DataFrame:
+    """SQL-typed income and a flag for records within the table's column limits."""
     return D.conform_sql_types(D.fill_absent_fields(message_log(spark, base_dir), run_id))
 
 

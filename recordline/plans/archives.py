@@ -79,14 +79,17 @@ def reload_csv_archive(spark: SparkSession, base_dir: str, quarantine: str | Non
 
 
 def archive_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive lines and CSV records the readers leave out, with the reason."""
     return Arc.archive_quarantine(_lines(spark, base_dir))
 
 
 def dedupe_archive_replays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First line and copies of each (file, demo_id, id_persona) in old archives."""
     return Arc.dedupe_archive_replays(Arc.archived_records(_lines(spark, base_dir)))
 
 
 def archive_format_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records present in only one of a stem's JSON and CSV archives."""
     lines = _lines(spark, base_dir)
     return Arc.archive_format_agreement(Arc.archived_records(lines), lines.select("file_name"))
 

@@ -22,26 +22,32 @@ def field_rule_violations(spark: SparkSession, base_dir: str, out_path: str | No
 
 
 def absent_field_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per field: well-formed payloads that omit it, null it or mistype it."""
     return Q.absent_field_counts(message_log(spark, base_dir))
 
 
 def misrouted_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positions whose payload names another target topic than the one it is on."""
     return Q.misrouted_messages(message_log(spark, base_dir))
 
 
 def key_payload_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted messages whose key is not the text of their payload's id."""
     return Q.key_payload_mismatch(message_log(spark, base_dir))
 
 
 def catalog_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positions on uncatalogued topics or outside their topic's partitions."""
     return Q.catalog_conformance(message_log(spark, base_dir, decoding=False), read_table(spark, base_dir, "topic_catalog"))
 
 
 def run_completeness(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID) -> DataFrame:
+    """Per run: records, distinct ids and the id range covered."""
     return Q.run_completeness(D.fill_absent_fields(message_log(spark, base_dir), run_id, keep=()))
 
 
 def rejection_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why each refused zone-topic payload was refused."""
     return Q.rejection_reasons(message_log(spark, base_dir))
 
 
@@ -53,10 +59,12 @@ def _timed_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def out_of_order_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages stamped earlier than a message at a lower offset of their partition."""
     return Q.out_of_order_messages(_timed_positions(spark, base_dir))
 
 
 def lateness_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic: late messages and their delay percentiles."""
     pos = _timed_positions(spark, base_dir)
     return Q.lateness_by_topic(Q.out_of_order_messages(pos), pos)
 
@@ -69,6 +77,7 @@ def dedupe_replayed_positions(spark: SparkSession, base_dir: str, out_path: str
 
 
 def producer_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Identical (key, value) sent at several offsets of one partition."""
     return Pos.producer_retry_duplicates(message_log(spark, base_dir, decoding=False))
 
 

@@ -21,14 +21,17 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct pending record as a keyed JSON message."""
     return Pub.encode_messages(_records(spark, base_dir))
 
 
 def route_round_robin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Target topic and zone of each distinct pending record."""
     return Pub.route_round_robin(_records(spark, base_dir))
 
 
 def zone_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zone label of every topic name seen in the catalogue or the log."""
     names = read_table(spark, base_dir, "topic_catalog").select("topic").unionByName(
         message_log(spark, base_dir, decoding=False).select("topic")
     )
