@@ -56,7 +56,7 @@ def producer_rules(check_zone: bool, name_limit: int | None = None) -> dict[str,
         "ciudad": bad_name(F.col("ciudad"), name_limit),
     }
     if check_zone:
-        zone_of = F.element_at(
+        zone_of = F.try_element_at(
             F.create_map(*[x for t, z in zip(ZONE_TOPICS, ZONE_LABELS) for x in (F.lit(t), F.lit(z))]),
             F.col("topic_destino"),
         )
