@@ -90,7 +90,8 @@ def latest_record_per_person(
     so a table built here can be kept current by the stream afterwards.
     """
     table = table or work_path(spark, "person_table", unique=True)
-    U.merge_batch(spark, message_log(spark, base_dir), 0, table, run_id, buckets)
+    # the merge spreads a plain scan over the cores itself
+    U.merge_batch(spark, message_log(spark, base_dir, decoding=False), 0, table, run_id, buckets)
     return U.person_table(spark, table)
 
 

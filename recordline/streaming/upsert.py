@@ -17,6 +17,7 @@ from recordline.operators.joins import sized_broadcast
 from recordline.operators.positions import LATEST_COLUMNS, identified_records, latest_per_person
 from recordline.schema import DEFAULT_RUN_ID
 from recordline.session import path_exists, remove_own_path
+from recordline.sources.messages import spread
 
 BUCKET = "_bucket"
 
@@ -35,7 +36,8 @@ def _write_buckets(df: DataFrame, table: str) -> None:
 def merge_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, table: str, run_id: str, buckets: int
 ) -> None:
-    winners = latest_per_person(identified_records(batch, run_id)).withColumn(BUCKET, _bucket(buckets))
+    """Merge one batch of messages (a plain scan or micro-batch) into the person table."""
+    winners = latest_per_person(identified_records(spread(batch), run_id)).withColumn(BUCKET, _bucket(buckets))
     if not path_exists(spark, table):
         _write_buckets(winners, table)
         return
