@@ -68,7 +68,10 @@ def test_streaming_producer(spark, tmp_path):
             time.sleep(0.3)
     finally:
         q.stop()
-    msgs = spark.read.parquet(f"{out}/messages")
+    # a batch cut short by the stop has messages but no tally yet; it would be
+    # written again on restart, so compare the batches that completed
+    done = [r.batch_id for r in spark.read.parquet(f"{out}/tally").select("batch_id").collect()]
+    msgs = spark.read.parquet(f"{out}/messages").filter(F.col("batch_id").isin(done))
     n = msgs.count()
     assert n >= 90 and n % 30 == 0
     tally = published_tally(spark, out).first()
