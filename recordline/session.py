@@ -18,21 +18,29 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written intermediate tables."""
+    """The shared folder for checkpoints and written intermediate tables.
+
+    ``spark.checkpoint.dir`` is fixed when the session starts.  A local-mode
+    session started without it gets one fresh folder for its lifetime.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder that all executors share; "
             "it holds stream checkpoints and intermediate tables"
         )
-    root = tempfile.mkdtemp(prefix="recordline-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="recordline-")
+        sc.setCheckpointDir(os.path.join(_LOCAL_ROOTS[app], "rdd"))
+    return _LOCAL_ROOTS[app]
 
 
 def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:

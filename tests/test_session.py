@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from recordline.session import checkpoint_root, is_dir, path_exists, table_path, work_path
 
 
@@ -10,14 +12,37 @@ def test_checkpoint_root_reads_the_session(spark):
     assert p.startswith(root.rstrip("/") + "/a/b/") and p != work_path(spark, "a", "b", unique=True)
 
 
-def test_local_session_without_setting_gets_its_own_folder(spark):
-    root = spark.conf.get("spark.checkpoint.dir")
-    spark.conf.unset("spark.checkpoint.dir")
-    try:
-        own = checkpoint_root(spark)
-        assert os.path.isdir(own) and spark.conf.get("spark.checkpoint.dir") == own
-    finally:
-        spark.conf.set("spark.checkpoint.dir", root)
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+        self.applicationId = "app-" + master
+        self.dirs = []
+
+    def setCheckpointDir(self, d):
+        self.dirs.append(d)
+
+
+class _Session:
+    # a stand-in for a session started without spark.checkpoint.dir
+    def __init__(self, master):
+        self.conf = _Conf()
+        self.sparkContext = _Context(master)
+
+
+def test_local_session_without_setting_gets_its_own_folder():
+    s = _Session("local[2]")
+    own = checkpoint_root(s)
+    assert os.path.isdir(own) and checkpoint_root(s) == own and len(s.sparkContext.dirs) == 1
+
+
+def test_cluster_session_without_setting_is_refused():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(_Session("yarn"))
 
 
 def test_paths(spark, sf001):
