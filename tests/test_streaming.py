@@ -222,3 +222,12 @@ def test_live_job_reports_the_first_failure(spark, sf001, tmp_path):
         job.await_all()
     job.queries["fine"].awaitTermination(30)
     assert not job.queries["fine"].isActive
+
+
+def test_capped_subscription_restart_keeps_numbering(spark, sf001, tmp_path):
+    from recordline.plans import streams
+
+    root = str(tmp_path / "sub2")
+    first = streams.capped_batch_subscription(spark, sf001, root=root).collect()
+    again = streams.capped_batch_subscription(spark, sf001, root=root).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
