@@ -193,3 +193,19 @@ def merge_people_sketches(sketches: DataFrame, keys: tuple[str, ...] = ("zona",)
     return sketches.groupBy(*keys).agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("people_estimate")
     )
+
+
+def partition_skew(messages: DataFrame) -> DataFrame:
+    """Per topic: partitions, messages, the largest partition and its share over the mean.
+
+    A ``skew`` far above 1 means one partition carries much more than its
+    share, so per-partition work (consumers, windows by partition) is
+    unbalanced there.
+    """
+    per = messages.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n"))
+    return per.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum("n").alias("messages"),
+        F.max("n").alias("largest_partition_messages"),
+        (F.max("n") / F.avg("n")).alias("skew"),
+    )

@@ -82,6 +82,11 @@ def top_keys_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.top_keys_by_topic(message_log(spark, base_dir, decoding=False))
 
 
+def partition_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic: partitions, messages, largest partition and its share over the mean."""
+    return A.partition_skew(message_log(spark, base_dir, decoding=False))
+
+
 def reject_malformed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct zone-topic positions whose payload is refused, with the raw bytes."""
     return D.reject_malformed_messages(message_log(spark, base_dir))
@@ -126,6 +131,13 @@ WITH c AS (
 SELECT topic, "rank", "key", messages FROM r WHERE "rank" <= 10
 """
 
+PARTITION_SKEW_SQL = """
+WITH p AS (SELECT topic, "partition", count(*) AS n FROM topic_messages GROUP BY ALL)
+SELECT topic, count(*) AS partitions, sum(n) AS messages, max(n) AS largest_partition_messages,
+       max(n) / avg(n) AS skew
+FROM p GROUP BY topic
+"""
+
 SUBSCRIBE_ZONE_TOPICS_SQL = """
 SELECT * FROM topic_messages
 WHERE topic IN ('datos-usuarios-zona1', 'datos-usuarios-zona2', 'datos-usuarios-zona3',
