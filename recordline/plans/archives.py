@@ -49,13 +49,18 @@ def archive_csv(
 def export_sql_script(
     spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID, subscriber: str = DEFAULT_SUBSCRIBER, root: str | None = None
 ) -> DataFrame:
-    """Write the SQL script and return its statements in script order."""
+    """Write the SQL script and return its statements in script order.
+
+    The definition is the first partition of a union with the INSERTs, so it
+    lands in the first part file and comes first in the result; no sort is
+    needed.  The result is the statement table itself, since statements may
+    hold line breaks inside quoted text that a line-by-line read of the
+    script would split.
+    """
     path = W.archive_dir(_root(spark, root), run_id, subscriber, "sql")
     filled = _filled(spark, base_dir, run_id)
-    W.write_sql_script(spark, filled, path, order=POSITION)
-    # Statements may hold line breaks inside quoted text, so the result is the
-    # statement table itself rather than the files split back into lines.
-    return W.sql_script(spark, filled, POSITION).orderBy("_part", *POSITION).select("statement")
+    W.write_sql_script(spark, filled, path)
+    return W.sql_script(spark, filled).select("statement")
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
