@@ -214,3 +214,25 @@ def lateness_by_topic(late: DataFrame, positions: DataFrame, accuracy: int = 100
         F.col("_q")[1].alias("p95_delay_us"),
         "max_delay_us",
     )
+
+
+def person_zone_conflicts(messages: DataFrame) -> DataFrame:
+    """People of a run whose accepted records name more than one zone.
+
+    Routing depends on the id only, so one person belongs to one zone; a
+    person seen in several zones was misrouted or an id was reused within a
+    run.  One row per (demo_id, id_persona): the zones seen (sorted) and the
+    distinct positions that carry the person.  The set of zones is bounded by
+    the number of zone labels, so a person published millions of times still
+    aggregates in a partial step.
+    """
+    acc = D.classify_messages(D.distinct_positions(messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "value")))
+    acc = acc.filter(F.col(D.ACCEPTED))
+    dec = D.computed(
+        acc,
+        *[P.field_value(F.col(D.PARSED), n, F.col(D.KINDS)).alias(n) for n in ("demo_id", "id_persona", "zona")],
+    ).filter(F.col("id_persona").isNotNull() & F.col("zona").isNotNull())
+    per = dec.groupBy("demo_id", "id_persona").agg(
+        F.array_sort(F.collect_set("zona")).alias("zones"), F.count(F.lit(1)).alias("messages")
+    )
+    return per.filter(F.size("zones") > 1)

@@ -46,6 +46,11 @@ def run_completeness(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT
     return Q.run_completeness(D.fill_absent_fields(message_log(spark, base_dir), run_id, keep=()))
 
 
+def person_zone_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People of a run whose accepted records name more than one zone."""
+    return Q.person_zone_conflicts(message_log(spark, base_dir))
+
+
 def rejection_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     """Why each refused zone-topic payload was refused."""
     return Q.rejection_reasons(message_log(spark, base_dir))

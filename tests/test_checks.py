@@ -249,3 +249,21 @@ def test_lateness_by_topic(spark, case):
         assert g.late_messages == len(delays[t])
         if delays[t]:
             assert g.max_delay_us == max(delays[t]) and g.p50_delay_us in delays[t]
+
+
+def test_person_zone_conflicts(spark, case):
+    base, _, by_pos = case
+    zones = collections.defaultdict(set)
+    counts = collections.Counter()
+    for k, r in by_pos.items():
+        if k[0] not in ZONE_TOPICS or not M.accepted(r["value"]):
+            continue
+        rec = M.decode(r["value"])
+        if rec["id_persona"] is None or rec["zona"] is None:
+            continue
+        person = (rec["demo_id"], rec["id_persona"])
+        zones[person].add(rec["zona"])
+        counts[person] += 1
+    want = {p: (sorted(z), counts[p]) for p, z in zones.items() if len(z) > 1}
+    got = {(g.demo_id, g.id_persona): (list(g.zones), g.messages) for g in checks.person_zone_conflicts(spark, base).collect()}
+    assert got == want
