@@ -267,3 +267,20 @@ def test_person_zone_conflicts(spark, case):
     want = {p: (sorted(z), counts[p]) for p, z in zones.items() if len(z) > 1}
     got = {(g.demo_id, g.id_persona): (list(g.zones), g.messages) for g in checks.person_zone_conflicts(spark, base).collect()}
     assert got == want
+
+
+def test_person_zone_conflicts_small(spark):
+    from recordline.operators import quality as Q
+
+    # made-up messages: person (r, 1) appears in two zones, (r, 2) in one, (s, 1) once
+    rows = [
+        (b'{"id_persona": 1, "demo_id": "r", "zona": "zona1"}', "datos-usuarios-zona1", 0, 0),
+        (b'{"id_persona": 1, "demo_id": "r", "zona": "zona2"}', "datos-usuarios-zona2", 0, 0),
+        (b'{"id_persona": 1, "demo_id": "r", "zona": "zona2"}', "datos-usuarios-zona2", 0, 0),
+        (b'{"id_persona": 2, "demo_id": "r", "zona": "zona2"}', "datos-usuarios-zona2", 0, 1),
+        (b'{"id_persona": 1, "demo_id": "s", "zona": "zona3"}', "datos-usuarios-zona3", 0, 0),
+        (b'{"id_persona": 1, "demo_id": "r", "zona": "zona9", "edad": "x"}', "datos-usuarios-zona3", 0, 1),
+    ]
+    df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint")
+    got = [(r.demo_id, r.id_persona, list(r.zones), r.messages) for r in Q.person_zone_conflicts(df).collect()]
+    assert got == [("r", 1, ["zona1", "zona2"], 2)]
