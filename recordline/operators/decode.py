@@ -105,13 +105,14 @@ def distinct_positions(messages: DataFrame) -> DataFrame:
 
 
 def reject_malformed_messages(messages: DataFrame, topics: tuple[str, ...] = ZONE_TOPICS) -> DataFrame:
-    """Quarantine: every distinct position whose payload is refused, with its raw bytes."""
-    zone = distinct_positions(messages.filter(on_topics(topics)).select(*POSITION, "value"))
-    return (
-        classify_messages(zone)
-        .filter(~F.col(ACCEPTED))
-        .select(*POSITION, "value")
-    )
+    """Quarantine: every distinct position whose payload is refused, with its raw bytes.
+
+    Copies of a position get the same verdict, so payloads are judged where
+    they are read and only the refused ones are shuffled to drop copies.
+    """
+    zone = messages.filter(on_topics(topics)).select(*POSITION, "value")
+    refused = classify_messages(zone).filter(~F.col(ACCEPTED)).select(*POSITION, "value")
+    return distinct_positions(refused)
 
 
 def accepted_messages(messages: DataFrame, topics: tuple[str, ...] = ZONE_TOPICS) -> DataFrame:

@@ -95,20 +95,39 @@ def validate_person_records(records: DataFrame) -> DataFrame:
 
 
 def absent_field_counts(messages: DataFrame) -> DataFrame:
-    """Per field: well-formed payloads that omit it, set it null, or give a mistyped value."""
+    """Per field: well-formed payloads that omit it, set it null, or give a mistyped value.
+
+    Each payload is reduced where it is read to one small code per field
+    (absent, null, mistyped or fine); copies of a position are then dropped
+    over the codes, not over the payload bytes, which keeps the shuffle small.
+    """
     zone = messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "value")
-    parsed = D.with_parsed(D.distinct_positions(zone))
+    parsed = D.with_parsed(zone)
     wf = parsed.filter(P.well_formed(F.col("value"), F.col(D.PARSED)))
-    aggs = []
+    codes = []
     for f in RECORD_FIELDS:
         v = F.col(D.PARSED)[f.name]
         k = F.col(D.KINDS)[f.name]
+        code = (
+            F.when(v.isNull(), F.lit(1))
+            .when(P.is_json_null(v, k), F.lit(2))
+            .when(~P.fits(v, f, k), F.lit(3))
+            .otherwise(F.lit(0))
+            .cast("tinyint")
+        )
+        codes.append(code.alias(f.name))
+    per_position = D.computed(wf.select(*POSITION, D.PARSED, D.KINDS, "value"), *codes).select(
+        *POSITION, *[f.name for f in RECORD_FIELDS]
+    ).distinct()
+    aggs = []
+    for f in RECORD_FIELDS:
+        c = F.col(f.name)
         aggs += [
-            F.count_if(v.isNull()).alias(f"{f.name}__absent"),
-            F.count_if(P.is_json_null(v, k)).alias(f"{f.name}__nulls"),
-            F.count_if(v.isNotNull() & ~P.is_json_null(v, k) & ~P.fits(v, f, k)).alias(f"{f.name}__mistyped"),
+            F.count_if(c == 1).alias(f"{f.name}__absent"),
+            F.count_if(c == 2).alias(f"{f.name}__nulls"),
+            F.count_if(c == 3).alias(f"{f.name}__mistyped"),
         ]
-    row = wf.agg(*aggs)
+    row = per_position.agg(*aggs)
     stack = ", ".join(f"'{f.name}', {f.name}__absent, {f.name}__nulls, {f.name}__mistyped" for f in RECORD_FIELDS)
     return row.selectExpr(f"stack({len(RECORD_FIELDS)}, {stack}) AS (field, absent, nulls, mistyped)")
 
@@ -175,7 +194,7 @@ def rejection_reasons(messages: DataFrame) -> DataFrame:
     check in the order null value, invalid UTF-8, not one JSON object, text
     after the object, mistyped field; ``fields`` lists every mistyped field.
     """
-    zone = D.distinct_positions(messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "value"))
+    zone = messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "value")
     c = D.classify_messages(zone).filter(~F.col(D.ACCEPTED))
     parsed = F.col(D.PARSED)
     value = F.col("value")
@@ -190,7 +209,8 @@ def rejection_reasons(messages: DataFrame) -> DataFrame:
         .when(~P.nothing_after_object(value), F.lit("text_after_object"))
         .otherwise(F.lit("mistyped_field"))
     )
-    return D.computed(c, reason.alias("reason"), mistyped.alias("fields")).select(*POSITION, "reason", "fields")
+    # copies of a position get the same reason; only refused rows are de-duplicated
+    return D.computed(c, reason.alias("reason"), mistyped.alias("fields")).select(*POSITION, "reason", "fields").distinct()
 
 
 def lateness_by_topic(late: DataFrame, positions: DataFrame, accuracy: int = 10000) -> DataFrame:
