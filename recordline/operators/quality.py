@@ -246,12 +246,15 @@ def person_zone_conflicts(messages: DataFrame) -> DataFrame:
     the number of zone labels, so a person published millions of times still
     aggregates in a partial step.
     """
-    acc = D.classify_messages(D.distinct_positions(messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "value")))
+    acc = D.classify_messages(messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "value"))
     acc = acc.filter(F.col(D.ACCEPTED))
-    dec = D.computed(
-        acc,
-        *[P.field_value(F.col(D.PARSED), n, F.col(D.KINDS)).alias(n) for n in ("demo_id", "id_persona", "zona")],
-    ).filter(F.col("id_persona").isNotNull() & F.col("zona").isNotNull())
+    keys = ("demo_id", "id_persona", "zona")
+    dec = (
+        D.computed(acc, *[P.field_value(F.col(D.PARSED), n, F.col(D.KINDS)).alias(n) for n in keys])
+        .filter(F.col("id_persona").isNotNull() & F.col("zona").isNotNull())
+        .select(*POSITION, *keys)
+        .distinct()
+    )
     per = dec.groupBy("demo_id", "id_persona").agg(
         F.array_sort(F.collect_set("zona")).alias("zones"), F.count(F.lit(1)).alias("messages")
     )
