@@ -129,10 +129,15 @@ def _default(field, run_id: str) -> Column:
     return F.lit(field.default).cast(field.spark_type)
 
 
-def filled_fields(parsed: Column, run_id: str) -> list[Column]:
-    """Typed value of each present key, else its default; explicit null stays null."""
+def filled_fields(parsed: Column, run_id: str, names: tuple[str, ...] | None = None) -> list[Column]:
+    """Typed value of each present key, else its default; explicit null stays null.
+
+    ``names`` limits the output to those fields (all 16 by default).
+    """
     out = []
     for f in RECORD_FIELDS:
+        if names is not None and f.name not in names:
+            continue
         v = parsed[f.name]
         kind = F.col(KINDS)[f.name]
         out.append(F.when(P.present(v), P.typed_value(v, f, kind)).otherwise(_default(f, run_id)).alias(f.name))

@@ -163,6 +163,18 @@ def catalog_conformance(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     return j.select(*POSITION, reason.alias("reason")).filter(F.col("reason").isNotNull()).distinct()
 
 
+def run_keys(messages: DataFrame, run_id: str) -> DataFrame:
+    """(position, demo_id, id_persona) of accepted zone-topic messages, absent keys filled in.
+
+    Payloads are judged and decoded where they are read; copies of a
+    position are dropped over these three small columns, not over payloads.
+    """
+    acc = D.classify_messages(messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "value"))
+    acc = acc.filter(F.col(D.ACCEPTED))
+    keys = D.filled_fields(F.col(D.PARSED), run_id, ("demo_id", "id_persona"))
+    return D.computed(acc, *keys).select(*POSITION, "demo_id", "id_persona").distinct()
+
+
 def run_completeness(filled: DataFrame) -> DataFrame:
     """Per run label: records arrived, distinct ids and the id range they cover."""
     return filled.groupBy("demo_id").agg(

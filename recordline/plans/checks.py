@@ -43,7 +43,7 @@ def catalog_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_completeness(spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID) -> DataFrame:
     """Per run: records, distinct ids and the id range covered."""
-    return Q.run_completeness(D.fill_absent_fields(message_log(spark, base_dir), run_id, keep=()))
+    return Q.run_completeness(Q.run_keys(message_log(spark, base_dir), run_id))
 
 
 def person_zone_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
