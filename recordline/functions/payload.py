@@ -59,7 +59,7 @@ def parse_payload(value: Column, fields: tuple[str, ...] | None = None) -> Colum
     """Parse payload bytes into a struct of variants; only ``fields`` are kept when given.
 
     Syntax errors set the corrupt column whatever keys are kept, so a narrow
-    parse judges well-formedness exactly as the full one does.
+    parse decides well-formedness exactly as the full one does.
     """
     return F.from_json(payload_text(value), payload_schema(fields), PARSE_OPTIONS)
 

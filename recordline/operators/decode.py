@@ -2,7 +2,7 @@
 
 ``decode_messages`` is the permissive reader the live analysis uses: every
 message stays, bad payloads give NULL fields.  ``classify_messages`` adds the
-strict verdict an archiver applies; ``reject_malformed_messages`` and
+strict acceptance an archiver applies; ``reject_malformed_messages`` and
 ``fill_absent_fields`` split messages on it.  All of it is column
 expressions on one ``from_json`` parse, so it runs inside whole-stage code
 generation, on batch and streaming DataFrames alike.
@@ -79,14 +79,14 @@ def decode_fields(messages: DataFrame, fields: tuple[str, ...], keep: tuple[str,
 
 
 def acceptance(parsed: Column) -> Column:
-    """Strict verdict: well-formed UTF-8 JSON object whose known keys fit their types."""
+    """Strict acceptance: well-formed UTF-8 JSON object whose known keys fit their types."""
     return P.well_formed(F.col("value"), parsed) & P.all_fields_fit(parsed, F.col(KINDS))
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``_payload`` and the boolean ``_accepted``.
 
-    The verdict is also produced by a one-element generator, so a later
+    The decision is also produced by a one-element generator, so a later
     filter on it reads the computed flag instead of re-evaluating every
     field check inside the filter.
     """
@@ -107,7 +107,7 @@ def distinct_positions(messages: DataFrame) -> DataFrame:
 def reject_malformed_messages(messages: DataFrame, topics: tuple[str, ...] = ZONE_TOPICS) -> DataFrame:
     """Quarantine: every distinct position whose payload is refused, with its raw bytes.
 
-    Copies of a position get the same verdict, so payloads are judged where
+    Copies of a position get the same decision, so payloads are checked where
     they are read and only the refused ones are shuffled to drop copies.
     """
     zone = messages.filter(on_topics(topics)).select(*POSITION, "value")

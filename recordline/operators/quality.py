@@ -166,7 +166,7 @@ def catalog_conformance(messages: DataFrame, catalog: DataFrame) -> DataFrame:
 def run_keys(messages: DataFrame, run_id: str) -> DataFrame:
     """(position, demo_id, id_persona) of accepted zone-topic messages, absent keys filled in.
 
-    Payloads are judged and decoded where they are read; copies of a
+    Payloads are checked and decoded where they are read; copies of a
     position are dropped over these three small columns, not over payloads.
     """
     acc = D.classify_messages(messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "value"))
