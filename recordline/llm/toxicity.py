@@ -162,8 +162,11 @@ class Model:
 
 
 def _total(passages: Column) -> Column:
-    """Summed significance; passages below chance add little."""
-    return F.aggregate(passages, F.lit(0.0), lambda total, p: total + F.log1p(F.exp(F.least(p["significance"], F.lit(500.0)))))
+    """Summed significance; in a text without significant passages, how near the best one comes."""
+    zero = F.lit(0.0)
+    total = F.aggregate(passages, zero, lambda total, p: total + F.greatest(p["significance"], zero))
+    best = F.array_max(F.transform(passages, lambda p: p["significance"]))
+    return total + F.coalesce(F.log1p(F.exp(-F.abs(best))), zero)
 
 
 def _level(total: Column) -> Column:
