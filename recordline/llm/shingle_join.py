@@ -29,6 +29,8 @@ SIMILARITY = 75  # percent
 #: Shingles whose frequency the first order knows; less frequent ones stand in hash order before them.
 FREQUENT = 1 << 20
 ORDERS = 3
+#: Document ids sent to every task to pick texts; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 
 COUNTED = "doc_id long, n_shingles long, shingle long, documents long"
 POSTED = "shingle long, part int, doc_id long, size int, place int"
@@ -122,7 +124,8 @@ def _post(width: int, percent: int, orders):
     """The leading shingles of each set, and its hash as one more shingle.
 
     A set met before in the task posts only a hash that the task's copies
-    share.  A shingle of very many documents is dealt to several ``part``s.
+    share.  A shingle of very many documents is dealt to several ``part``s from 1;
+    other shingles have part 0.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,8 +144,9 @@ def _post(width: int, percent: int, orders):
                     leading = orders.value.sort(shingles)[: prefix_length(size, percent)]
                     posted = np.concatenate([posted, [whole], leading.view(np.int64)])
                 places = np.maximum(np.arange(len(posted)) - 2, 0)
-                deal = 1 + orders.value.frequency(posted.view(np.uint64)) // TOGETHER
-                parts.append((posted, doc_id % deal, np.full(len(posted), doc_id), np.full(len(posted), size), places))
+                deal = orders.value.frequency(posted.view(np.uint64)) // TOGETHER
+                part = np.where(deal > 0, 1 + doc_id % (deal + 1), 0)
+                parts.append((posted, part, np.full(len(posted), doc_id), np.full(len(posted), size), places))
                 if len(parts) == 1000:
                     yield _posted(parts)
                     parts = []
@@ -218,17 +222,18 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY, width: int = WIDT
     meeting = Window.partitionBy("shingle", "part")
     by_place = meeting.orderBy("place", "doc_id")
     first = F.first(F.struct("doc_id", "size", "place")).over(by_place.rowsBetween(Window.unboundedPreceding, 0))
-    following = F.lead("doc_id").over(by_place)
+    number, following = F.row_number().over(by_place), [F.lead("doc_id", k).over(by_place).isNotNull() for k in (1, 2)]
+    crowded = (number + sum(f.cast("int") for f in following) >= 3) | (F.col("part") > 0)
     met = written(
-        posted.withColumns({"first": first, "following": following}).filter(
-            "first.doc_id != doc_id or following is not null"
-        ),
-        "met",
+        posted.withColumns({"first": first, "crowded": crowded}).filter("first.doc_id != doc_id or crowded"), "met"
     )
-    needed = met.select("doc_id").distinct()
-    compared = written(texts.join(needed, "doc_id", "left_semi"), "texts")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = written(pairs, f"{name}_pairs")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        if ids.count() <= BROADCAST_IDS:
+            ids = F.broadcast(ids)
+        compared = written(texts.join(ids, "doc_id", "left_semi"), f"{name}_texts")
         whole = (
             pairs.join(compared.toDF("a", "text_a"), "a")
             .join(compared.toDF("b", "text_b"), "b")
@@ -244,7 +249,8 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY, width: int = WIDT
     near = links(starred.select(*pair("own.doc_id", "first.doc_id")).distinct(), "near")
     joined = written(connected_components(near, f"{folder}/near_groups"), "joined")
 
-    grouped = met.join(joined.toDF("doc_id", "group"), "doc_id", "left").withColumn(
+    # groups of two are settled by their one comparison
+    grouped = met.filter("crowded").drop("first", "crowded").join(joined.toDF("doc_id", "group"), "doc_id", "left").withColumn(
         "group", F.coalesce("group", "doc_id")
     )
     main = grouped.groupBy("shingle").agg(
