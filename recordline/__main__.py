@@ -1,7 +1,9 @@
-"""Command line: run one named job over a folder of tables.
+"""Command line: run one named job over a folder of tables, or a lasting job on Kafka.
 
     python -m recordline list
     python -m recordline run mean_income_by_state /data/tables --show 20
+    python -m recordline archive broker:9092 /archive --run demo --subscriber ana
+    python -m recordline analyse broker:9092 /checkpoints/live --starting latest
     python -m recordline run field_rule_violations /data/tables --out /data/out/violations
 
 Results are written as Parquet with ``--out`` (nothing is collected), or a
@@ -16,7 +18,22 @@ import sys
 from pyspark.sql import SparkSession
 
 from recordline.plans import jobs
+from recordline.plans.streams import DEFAULT_SUBSCRIBER
+from recordline.schema import DEFAULT_RUN_ID, ZONE_TOPICS
 from recordline.session import builder
+from recordline.sources.messages import kafka_stream
+from recordline.streaming.live import start_live_job
+from recordline.streaming.subscription import archive_subscription, group_name
+
+
+def run_on_kafka(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the archiver or the live aggregates on the brokers' zone topics until stopped."""
+    stream = kafka_stream(spark, args.brokers, ZONE_TOPICS, args.starting)
+    root = f"{args.root.rstrip('/')}/{group_name(spark, args.run, args.subscriber)}"
+    if args.cmd == "archive":
+        archive_subscription(spark, stream, root, args.run, repeats_possible=False).awaitTermination()
+    else:
+        start_live_job(spark, stream, root, sink="console").await_all()
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -29,8 +46,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", default=None)
+    for name, text in (("archive", "archive the zone topics for one subscriber"), ("analyse", "print the live aggregates")):
+        job = sub.add_parser(name, help=text)
+        job.add_argument("brokers", help="Kafka bootstrap servers, comma-separated")
+        job.add_argument("root", help="folder for checkpoints and output, shared by all executors")
+        job.add_argument("--starting", choices=("latest", "earliest"), default="latest", help="where a first start begins")
+        job.add_argument("--run", default=DEFAULT_RUN_ID)
+        job.add_argument("--subscriber", default=DEFAULT_SUBSCRIBER)
+        job.add_argument("--master", default=None)
     args = ap.parse_args(argv)
 
+    if args.cmd in ("archive", "analyse"):
+        run_on_kafka(builder(f"recordline-{args.cmd}", args.master).getOrCreate(), args)
+        return 0
     registry = jobs()
     if args.cmd == "list":
         print("\n".join(sorted(registry)))

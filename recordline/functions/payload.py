@@ -14,7 +14,7 @@ boolean, null), so type rules are checked on the JVM without a Python UDF:
   truncation, arrays and bare literals).
 
 Jackson stops after the first object, so text after it is caught by parsing
-the payload again as the first element of a two-element array.
+the payload again as the first element of an array that ends in a hash of it.
 """
 
 from __future__ import annotations
@@ -76,7 +76,9 @@ def nothing_after_object(value: Column) -> Column:
     is it swapped for a number before the check; anywhere else it fails.
     """
     text = F.regexp_replace(payload_text(value), r'"ingreso_mensual"\s*:\s*NaN', '"ingreso_mensual":0')
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+    mark = F.md5(value)  # only text that leaves the array open lets this value come back as the second
+    pair = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+    return F.coalesce(F.get_json_object(pair, "$[1]") == mark, F.lit(False))
 
 
 def well_formed(value: Column, parsed: Column) -> Column:

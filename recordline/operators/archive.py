@@ -84,7 +84,8 @@ def _csv_value(raw: Column, field) -> tuple[Column, Column]:
     if field.kind == "bool":
         val = F.when(raw.isin("True", "true"), F.lit(True)).when(raw.isin("False", "false"), F.lit(False))
     else:
-        val = raw.try_cast(field.spark_type)
+        suffixed = raw.rlike(r"[0-9.][dDfF]\s*\z")  # a cast would take "9000d" for a number
+        val = F.when(~suffixed, raw.try_cast(field.spark_type))
     empty = raw.isNull() | (raw == "")
     return F.when(~empty, val), ~empty & val.isNull()
 

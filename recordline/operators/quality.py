@@ -29,7 +29,7 @@ def bad_datetime(c: Column) -> Column:
     February 30th), the time part must be 00:00:00 to 23:59:59; no time
     zone is involved.
     """
-    shape = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    shape = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
     day = F.substring(c, 1, 10)
     real_day = F.date_format(F.try_to_date(day, "yyyy-MM-dd"), "yyyy-MM-dd") == day
     return ~(shape & F.coalesce(real_day, F.lit(False)))
@@ -249,7 +249,7 @@ def lateness_by_topic(late: DataFrame, positions: DataFrame, accuracy: int = 100
 
 
 def person_zone_conflicts(messages: DataFrame) -> DataFrame:
-    """People of a run whose accepted records name more than one zone.
+    """People of a run whose accepted records name more than one zone, in whatever case.
 
     Routing depends on the id only, so one person belongs to one zone; a
     person seen in several zones was misrouted or an id was reused within a
@@ -264,7 +264,7 @@ def person_zone_conflicts(messages: DataFrame) -> DataFrame:
     dec = (
         D.computed(acc, *[P.field_value(F.col(D.PARSED), n, F.col(D.KINDS)).alias(n) for n in keys])
         .filter(F.col("id_persona").isNotNull() & F.col("zona").isNotNull())
-        .select(*POSITION, *keys)
+        .select(*POSITION, "demo_id", "id_persona", F.lower(F.trim("zona")).alias("zona"))
         .distinct()
     )
     per = dec.groupBy("demo_id", "id_persona").agg(

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def write_sequenced(df: DataFrame, order_cols: list[str], path: str, scratch: str, partitions: int | None = None) -> int:
-    """Write ``df`` to ``path`` with a dense ``seq`` from 0 in ``order_cols`` order; return the row count."""
+def write_sequenced(df: DataFrame, order_cols: list[str], path: str, scratch: str, first: int = 0) -> int:
+    """Write ``df`` to ``path`` with a dense ``seq`` from ``first`` in ``order_cols`` order; return the row count."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     local = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
@@ -28,7 +28,7 @@ def write_sequenced(df: DataFrame, order_cols: list[str], path: str, scratch: st
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("_pid", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     numbered = staged.join(F.broadcast(bases.select("_pid", "_base")), on="_pid").withColumn(
-        "seq", F.col("_base") + F.col("_local")
+        "seq", F.col("_base") + F.col("_local") + first
     )
     numbered.drop("_pid", "_local", "_base").sortWithinPartitions("seq").write.mode("overwrite").parquet(path)
     total = bases.agg(F.sum("_n")).first()[0]

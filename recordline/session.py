@@ -91,6 +91,17 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def latest_batch(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The greatest N (below ``before``) of the completely written folders ``batch_id=N``, if there is one."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    numbers = sorted((int(n[9:]) for n in names if n.startswith("batch_id=")), reverse=True)
+    done = (n for n in numbers if path_exists(spark, f"{folder}/batch_id={n}/_SUCCESS"))
+    return next((n for n in done if before is None or n < before), None)
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job itself wrote earlier in the same run."""
     jvm = spark.sparkContext._jvm

@@ -28,7 +28,7 @@ from recordline.operators import aggregates as A
 from recordline.operators.decode import decode_fields
 from recordline.operators.joins import sized_broadcast
 from recordline.schema import ZONE_TOPICS
-from recordline.session import is_dir, path_exists, table_path, work_path
+from recordline.session import is_dir, latest_batch, path_exists, remove_own_path, table_path, work_path
 from recordline.sources.messages import message_log, message_stream, on_topics
 
 ZONE_QUERY = "conteo_por_zona"
@@ -107,19 +107,21 @@ def start_live(
     result: DataFrame,
     name: str,
     checkpoint: str,
-    sink: str = "memory",
+    sink: str = "table",
     trigger: dict | None = None,
     display_rows: int = 20,
 ) -> StreamingQuery:
     """Start a complete-mode query named ``name``.
 
-    ``sink="memory"`` keeps the live table queryable as ``spark.table(name)``
-    (its size is the number of groups); ``sink="console"`` prints it
-    untruncated on every trigger.
+    ``sink="table"`` writes the whole result on every trigger and keeps it
+    queryable as ``spark.table(name)``, also after a restart without new
+    input; ``sink="console"`` prints it untruncated on every trigger.
     """
     w = result.writeStream.outputMode("complete").queryName(name).option("checkpointLocation", checkpoint)
     if sink == "console":
         w = w.format("console").option("truncate", "false").option("numRows", str(display_rows))
+    elif sink == "table":
+        w = w.foreachBatch(_table_writer(result, name, f"{checkpoint.rstrip('/')}_table"))
     else:
         w = w.format(sink)
     if trigger:
@@ -127,6 +129,29 @@ def start_live(
     return w.start()
 
 
+def _table_writer(result: DataFrame, name: str, folder: str) -> Callable[[DataFrame, int], None]:
+    """Write each trigger's result beside the checkpoint and show the latest as the view ``name``."""
+    spark, place, written = result.sparkSession, "_place", []
+
+    def show(batch_id: int | None) -> None:
+        if batch_id is None:
+            spark.createDataFrame([], result.schema).createOrReplaceTempView(name)
+            return
+        rows = spark.read.parquet(f"{folder}/batch_id={batch_id}")
+        rows.orderBy(place).drop(place).createOrReplaceTempView(name)
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        path = f"{folder}/batch_id={batch_id}"
+        rows.withColumn(place, F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+        show(batch_id)
+        written.append(path)
+        if len(written) > 2:  # readers may still hold the one before
+            remove_own_path(spark, written.pop(0))
+
+    show(latest_batch(spark, folder))
+    return write
+
+
 @dataclass
 class LiveJob:
     """Several live queries over one decoded stream, each with its own offsets and state."""
@@ -166,7 +191,7 @@ def start_live_job(
     stream: DataFrame,
     checkpoint_root: str,
     names: tuple[str, ...] = (ZONE_QUERY, STATE_QUERY),
-    sink: str = "memory",
+    sink: str = "table",
     trigger: dict | None = None,
 ) -> LiveJob:
     """Start the named live queries over one stream, concurrently."""
@@ -186,10 +211,14 @@ def run_to_end(
     name: str,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    starting: str = "earliest",
 ) -> DataFrame:
-    """Drain the folder's message log through one live query and return its final live table."""
+    """Drain the folder's message log through one live query and return its live table.
+
+    The same ``checkpoint`` resumes the query with the totals counted so far.
+    """
     checkpoint = checkpoint or work_path(spark, "live", name, unique=True)
-    stream = log_stream(spark, base_dir, max_files_per_trigger)
+    stream = log_stream(spark, base_dir, max_files_per_trigger, starting, checkpoint)
     q = start_live(LIVE_QUERIES[name](stream), name, checkpoint, trigger={"availableNow": True})
     q.awaitTermination()
     if q.exception() is not None:

@@ -1,61 +1,55 @@
 """Keep a person table current by merging each micro-batch into it.
 
-The table is keyed by (demo_id, id_persona) and stored in hash buckets of
-that key.  A micro-batch reduces its messages to one winner per person,
-reads only the buckets it touches, merges with a max over (timestamp,
-offset, partition, topic), and replaces just those buckets (dynamic
-partition overwrite).  The merge is a max, so replaying a batch after a
-restart leaves the table unchanged.
+The table is keyed by (demo_id, id_persona).  A micro-batch adds one folder
+with its own winner per person; the current record is the winner over all
+folders, by (timestamp, offset, partition, topic).  Every ``compact_every``
+batches the winners so far are written as a new base, and reading starts
+there.  A batch only ever writes its own folder, so a crash loses nobody and
+replaying the batch after a restart leaves the table unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from recordline.operators.joins import sized_broadcast
 from recordline.operators.positions import LATEST_COLUMNS, identified_records, latest_per_person
-from recordline.schema import DEFAULT_RUN_ID
-from recordline.session import path_exists, remove_own_path
+from recordline.schema import DEFAULT_RUN_ID, MESSAGE_SCHEMA, RECORD_SCHEMA
+from recordline.session import latest_batch, path_exists
 from recordline.sources.messages import spread
 
-BUCKET = "_bucket"
+COMPACT_EVERY = 50
+TABLE_SCHEMA = StructType([f for f in (*RECORD_SCHEMA, *MESSAGE_SCHEMA) if f.name in LATEST_COLUMNS])
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("demo_id", "id_persona"), F.lit(buckets)).cast("int")
-
-
-def _write_buckets(df: DataFrame, table: str) -> None:
-    """Replace the buckets present in ``df``; one writer per bucket, so one file per bucket folder."""
-    df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        BUCKET
-    ).parquet(table)
+def _changes(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """Winners of the latest base and of every batch after it, below batch ``before``."""
+    base = latest_batch(spark, f"{table}/base", before)
+    found = spark.createDataFrame([], TABLE_SCHEMA)
+    if path_exists(spark, f"{table}/changes"):
+        batches = spark.read.schema(StructType([*TABLE_SCHEMA, StructField("batch_id", LongType())])).parquet(f"{table}/changes")
+        after = F.col("batch_id") > (-1 if base is None else base)
+        found = batches.filter(after & (F.col("batch_id") < (2**62 if before is None else before))).drop("batch_id")
+    if base is not None:
+        found = found.unionByName(spark.read.schema(TABLE_SCHEMA).parquet(f"{table}/base/batch_id={base}"))
+    return found.select(*LATEST_COLUMNS)
 
 
 def merge_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, table: str, run_id: str, buckets: int
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    table: str,
+    run_id: str = DEFAULT_RUN_ID,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Merge one batch of messages (a plain scan or micro-batch) into the person table."""
-    winners = latest_per_person(identified_records(spread(batch), run_id)).withColumn(BUCKET, _bucket(buckets))
-    if not path_exists(spark, table):
-        _write_buckets(winners, table)
-        return
-    # The table is read and rewritten in the same batch, so the merge goes
-    # through staged copies first.
-    stage = f"{table}_stage/batch_id={batch_id}"
-    winners.write.mode("overwrite").parquet(stage)
-    incoming = spark.read.parquet(stage)
-    touched = sized_broadcast(incoming.select(BUCKET).distinct(), max_rows=buckets)
-    current = spark.read.parquet(table).join(touched, on=BUCKET, how="left_semi").select(*LATEST_COLUMNS, BUCKET)
-    merged = latest_per_person(current.unionByName(incoming.select(*LATEST_COLUMNS, BUCKET)).drop(BUCKET))
-    merged_path = f"{table}_stage/merged_batch_id={batch_id}"
-    merged.withColumn(BUCKET, _bucket(buckets)).write.mode("overwrite").parquet(merged_path)
-    _write_buckets(spark.read.parquet(merged_path), table)
-    # The staged copies of this batch were written above; once the table holds
-    # the merge they are no longer needed (a replay writes them again).
-    for path in (stage, merged_path):
-        remove_own_path(spark, path)
+    winners = latest_per_person(identified_records(spread(batch), run_id)).select(*LATEST_COLUMNS)
+    winners.write.mode("overwrite").parquet(f"{table}/changes/batch_id={batch_id}")
+    if (batch_id + 1) % compact_every == 0:
+        merged = latest_per_person(_changes(spark, table, batch_id + 1))
+        merged.write.mode("overwrite").parquet(f"{table}/base/batch_id={batch_id}")
 
 
 def upsert_person_table(
@@ -64,12 +58,12 @@ def upsert_person_table(
     table: str,
     checkpoint: str,
     run_id: str = DEFAULT_RUN_ID,
-    buckets: int = 64,
+    compact_every: int = COMPACT_EVERY,
     trigger: dict | None = None,
 ):
     """Start the merging query; returns it."""
     w = messages.writeStream.foreachBatch(
-        lambda df, bid: merge_batch(spark, df, bid, table, run_id, buckets)
+        lambda df, bid: merge_batch(spark, df, bid, table, run_id, compact_every)
     ).option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
@@ -77,4 +71,5 @@ def upsert_person_table(
 
 
 def person_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*LATEST_COLUMNS)
+    """The current record of every person."""
+    return latest_per_person(_changes(spark, table)).select(*LATEST_COLUMNS)

@@ -135,14 +135,14 @@ def test_upsert_equals_latest(spark, odd_dir, tmp_path):
     _split(odd_dir, src, 3)
     root = str(tmp_path / "people")
     q = U.upsert_person_table(spark, message_stream(spark, src, max_files_per_trigger=1), f"{root}/t", f"{root}/ck",
-                              trigger={"availableNow": True}, buckets=4)
+                              trigger={"availableNow": True}, compact_every=2)
     q.awaitTermination()
     assert q.exception() is None
     got = U.person_table(spark, f"{root}/t")
     want = Pos.latest_record_per_person(message_log(spark, odd_dir))
     assert _rows(got) == _rows(want)
     # replaying a batch leaves the table unchanged
-    U.merge_batch(spark, spark.read.parquet(os.path.join(src, "part-0000.parquet")), 0, f"{root}/t", "presentacion_1", 4)
+    U.merge_batch(spark, spark.read.parquet(os.path.join(src, "part-0000.parquet")), 0, f"{root}/t", compact_every=2)
     assert _rows(U.person_table(spark, f"{root}/t")) == _rows(want)
 
 
@@ -179,8 +179,10 @@ def test_archiver_failure_between_writes(spark, sf001, tmp_path, monkeypatch):
 def test_two_subscribers_each_get_everything(spark, sf001, tmp_path):
     from recordline.plans import streams
 
-    a = streams.archive_subscription(spark, sf001, run_id="r", subscriber="  Ana ", root=str(tmp_path / "a"))
-    b = streams.archive_subscription(spark, sf001, run_id="r", subscriber="beto", root=str(tmp_path / "b"))
+    a = streams.archive_subscription(spark, sf001, run_id="r", subscriber="  Ana ", root=str(tmp_path))
+    b = streams.archive_subscription(spark, sf001, run_id="r", subscriber="beto", root=str(tmp_path))
+    script = "".join(p.read_text() for p in sorted((tmp_path / "grupo-r-beto" / "sql").glob("*/part-*")))
+    assert script.startswith("CREATE TABLE") and script.count("CREATE TABLE") == 1
     assert _rows(a) == _rows(b)
     assert S.group_name(spark, "r", "  Ana\t") == "grupo-r-ana"
 
@@ -231,3 +233,38 @@ def test_capped_subscription_restart_keeps_numbering(spark, sf001, tmp_path):
     first = streams.capped_batch_subscription(spark, sf001, root=root).collect()
     again = streams.capped_batch_subscription(spark, sf001, root=root).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_capped_subscription_delivers_what_arrives_after_its_first_start(spark, sf001, tmp_path):
+    from recordline.plans import streams
+
+    table, root = str(tmp_path / "tables" / "topic_messages.parquet"), str(tmp_path / "sub")
+    counts = []
+    for start, stop in ((0, 2), (2, 4)):
+        _split(sf001, table, 4, start, stop)
+        got = streams.capped_batch_subscription(spark, str(tmp_path / "tables"), root=root)
+        counts.append(got.count())
+        want = spark.read.parquet(table).filter(F.col("topic").isin(list(ZONE_TOPICS))).select(*POSITION).distinct()
+        assert _rows(got.select(*POSITION)) == _rows(want)
+        assert got.groupBy("batch_id").count().agg(F.max("count")).first()[0] <= 500
+    assert counts[0] < counts[1]
+
+
+def test_live_jobs_keep_their_table_after_a_restart_without_input(spark, sf001, tmp_path):
+    from recordline.plans import streams
+
+    for job in (streams.live_zone_counts, streams.live_top_states, streams.stream_partition_progress):
+        checkpoint = str(tmp_path / job.__name__)
+        first = job(spark, sf001, checkpoint).collect()
+        assert first and job(spark, sf001, checkpoint).collect() == first
+    assert {r.query: r.rows > 0 for r in streams.live_analysis_job(spark, sf001).collect()} == {L.ZONE_QUERY: True, L.STATE_QUERY: True}
+    zone = message_log(spark, sf001).filter(F.col("topic").isin(list(ZONE_TOPICS)))
+    assert streams.subscribe_zone_topics(spark, sf001).count() == zone.count()
+
+
+def test_person_table_after_a_first_batch_without_records(spark, sf001, tmp_path):
+    table, log = str(tmp_path / "people"), spark.read.parquet(os.path.join(sf001, "topic_messages.parquet"))
+    U.merge_batch(spark, log.limit(0), 0, table)
+    assert U.person_table(spark, table).count() == 0
+    U.merge_batch(spark, log, 1, table)
+    assert _rows(U.person_table(spark, table)) == _rows(Pos.latest_record_per_person(message_log(spark, sf001)))
