@@ -29,8 +29,8 @@ SIMILARITY = 75  # percent
 #: Shingles whose frequency the first order knows; less frequent ones stand in hash order before them.
 FREQUENT = 1 << 20
 ORDERS = 3
-#: Document ids sent to every task to pick texts; more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
+#: Pairs of ids sent to every task to pick texts; more are joined by a shuffle.
+BROADCAST_PAIRS = 1_000_000
 
 COUNTED = "doc_id long, n_shingles long, shingle long, documents long"
 POSTED = "shingle long, part int, doc_id long, size int, place int"
@@ -231,8 +231,8 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY, width: int = WIDT
     def links(pairs: DataFrame, name: str) -> DataFrame:
         pairs = written(pairs, f"{name}_pairs")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        if ids.count() <= BROADCAST_IDS:
-            ids = F.broadcast(ids)
+        if pairs.count() <= BROADCAST_PAIRS:  # then texts are shuffled for the second join only
+            ids, pairs = F.broadcast(ids), F.broadcast(pairs)
         compared = written(texts.join(ids, "doc_id", "left_semi"), f"{name}_texts")
         whole = (
             pairs.join(compared.toDF("a", "text_a"), "a")
