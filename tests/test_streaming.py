@@ -255,8 +255,8 @@ def test_live_jobs_keep_their_table_after_a_restart_without_input(spark, sf001,
 
     for job in (streams.live_zone_counts, streams.live_top_states, streams.stream_partition_progress):
         checkpoint = str(tmp_path / job.__name__)
-        first = job(spark, sf001, checkpoint).collect()
-        assert first and job(spark, sf001, checkpoint).collect() == first
+        first = list(map(str, job(spark, sf001, checkpoint).collect()))  # as text, NaN equals NaN
+        assert first and list(map(str, job(spark, sf001, checkpoint).collect())) == first
     assert {r.query: r.rows > 0 for r in streams.live_analysis_job(spark, sf001).collect()} == {L.ZONE_QUERY: True, L.STATE_QUERY: True}
     zone = message_log(spark, sf001).filter(F.col("topic").isin(list(ZONE_TOPICS)))
     assert streams.subscribe_zone_topics(spark, sf001).count() == zone.count()
