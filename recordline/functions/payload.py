@@ -39,6 +39,8 @@ PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
 
 def payload_text(value: Column) -> Column:
     """Payload bytes as text (bytes are copied, not validated)."""
@@ -59,9 +61,14 @@ def parse_payload(value: Column, fields: tuple[str, ...] | None = None) -> Colum
     """Parse payload bytes into a struct of variants; only ``fields`` are kept when given.
 
     Syntax errors set the corrupt column whatever keys are kept, so a narrow
-    parse decides well-formedness exactly as the full one does.
+    parse decides well-formedness exactly as the full one does.  Numbers in
+    text fields are quoted first, since parsing them would turn 5.10 into 5.1.
     """
-    return F.from_json(payload_text(value), payload_schema(fields), PARSE_OPTIONS)
+    text = payload_text(value)
+    names = [f.name for f in RECORD_FIELDS if f.kind == "text" and (fields is None or f.name in fields)]
+    if names:
+        text = F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    return F.from_json(text, payload_schema(fields), PARSE_OPTIONS)
 
 
 def is_object(parsed: Column) -> Column:
