@@ -19,28 +19,35 @@ MIN_SITES = 10
 SKETCH_BITS = 12  # a sketch errs by about 1.04 / 2**(bits / 2)
 
 
+#: White space that is not already one plain blank; a lone blank needs no replacement.
+UNEVEN = r"\s{2,}|[^\S ]"
+
+
 def _key(line: Column) -> Column:
     """Two hashes of a line without its outer white space; null for a blank line."""
-    bare = F.trim(F.regexp_replace(line, r"\s+", " "))
+    bare = F.trim(F.regexp_replace(line, UNEVEN, " "))
     return F.when(bare != "", F.struct(F.xxhash64(bare).alias("a"), F.hash(bare).alias("b")))
 
 
-def site_sketches(docs: DataFrame, site: str = "source") -> DataFrame:
+def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
+    """Every line that is not blank: ``doc_id``, ``site``, its place ``at`` in the document, and its hash ``line``."""
+    lines = docs.select("doc_id", F.col(site).cast("string").alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    return lines.withColumn("line", _key(F.col("line"))).filter("line is not null")
+
+
+def site_sketches(lines: DataFrame) -> DataFrame:
     """``line`` hash and mergeable ``sketch`` of its sites; keep one table per crawl to merge them later."""
-    lines = docs.select(F.col(site).cast("string").alias("site"), F.explode(F.split("text", "\n")).alias("line"))
-    known = lines.select("site", _key(F.col("line")).alias("line")).filter("line is not null and site is not null")
-    return known.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
+    return lines.filter("site is not null").groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
 
 
-def widespread_lines(docs: DataFrame, sketches: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
+def widespread_lines(lines: DataFrame, sketches: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes of lines on at least ``min_sites`` sites: by estimate, or exactly where it is close."""
     margin = max(1.0, 4 * 1.04 / math.sqrt(2**SKETCH_BITS) * min_sites)
     merged = sketches.groupBy("line").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"))
     sure = merged.filter(F.col("sites") > min_sites + margin).select("line")
     close = merged.filter(F.abs(F.col("sites") - min_sites) <= margin).select("line")
-    lines = docs.select(F.col(site).cast("string").alias("site"), F.explode(F.split("text", "\n")).alias("line"))
     exact = (
-        lines.select("site", _key(F.col("line")).alias("line"))
+        lines.select("site", "line")
         .join(close, "line", "left_semi")
         .distinct()
         .groupBy("line")
@@ -58,13 +65,14 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, site: s
     null, and a row without an id keeps its text.  Returns ``doc_id``,
     ``text``, ``n_lines`` and ``n_removed``, one row per input row.
     """
-    folder = work_path(docs.sparkSession, "line_spread", unique=True)
-    site_sketches(docs, site).write.parquet(f"{folder}/sketches")
-    sketches = docs.sparkSession.read.parquet(f"{folder}/sketches")
-    widespread = widespread_lines(docs, sketches, min_sites, site)
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    spark = docs.sparkSession
+    folder = work_path(spark, "line_spread", unique=True)
+    hashed_lines(docs, site).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    site_sketches(lines).write.parquet(f"{folder}/sketches")
+    widespread = widespread_lines(lines, spark.read.parquet(f"{folder}/sketches"), min_sites)
     dropped = (
-        lines.select("doc_id", "at", _key(F.col("line")).alias("line"))
+        lines.select("doc_id", "at", "line")
         .join(widespread, "line", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_set("at").alias("dropped"))
