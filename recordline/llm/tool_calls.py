@@ -61,8 +61,10 @@ def argument_errors(tool: Column, arguments: Column, schemas: Mapping[str, Mappi
 def dependency_steps(calls: DataFrame, folder: str) -> DataFrame:
     """``calls`` with ``step``: one more than the latest step among the calls it uses, null on a cycle.
 
-    Each round places every call whose sources are placed.  Names of unknown
-    calls are no dependency.
+    Each round places every call whose sources are placed and writes them to
+    a folder of its own.  The next round reads these folders as one table, so
+    its plan stays as small in a long chain of calls.  Names of unknown calls
+    are no dependency.
     """
     spark = calls.sparkSession
     uses = calls.select(*CALL, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(USED), 1))).alias("source"))
@@ -70,17 +72,15 @@ def dependency_steps(calls: DataFrame, folder: str) -> DataFrame:
     uses.join(sources, ["conv_id", "source"], "left_semi").write.parquet(f"{folder}/uses")
     uses = spark.read.parquet(f"{folder}/uses")
     schema = calls.select(*CALL, F.lit(0).alias("step")).schema
-    calls.select(*CALL).join(uses, CALL, "left_anti").withColumn("step", F.lit(0)).write.parquet(f"{folder}/step=0")
-    placed = spark.read.schema(schema).parquet(f"{folder}/step=0")
+    ready = calls.select(*CALL).join(uses, CALL, "left_anti")
     for step in count(1):
-        latest = placed.select("conv_id", F.col("call_id").alias("source"), F.col("step").alias("after"))
-        waiting = uses.join(placed, CALL, "left_anti").join(latest, ["conv_id", "source"], "left")
-        ready = waiting.groupBy(*CALL).agg(F.count("*").alias("n"), F.count("after").alias("done")).filter("n = done")
-        ready.select(*CALL, F.lit(step).alias("step")).write.parquet(f"{folder}/step={step}")
-        new = spark.read.schema(schema).parquet(f"{folder}/step={step}")
-        if new.isEmpty():
+        ready.write.parquet(f"{folder}/placed/step={step - 1}")
+        placed = spark.read.schema(schema).parquet(f"{folder}/placed").select(*CALL, "step")
+        if placed.filter(F.col("step") == step - 1).isEmpty():
             break
-        placed = placed.union(new)
+        done = placed.select("conv_id", F.col("call_id").alias("source"), F.col("step").alias("after"))
+        waiting = uses.join(placed, CALL, "left_anti").join(done, ["conv_id", "source"], "left")
+        ready = waiting.groupBy(*CALL).agg(F.count("*").alias("n"), F.count("after").alias("done")).filter("n = done").select(*CALL)
     return calls.join(placed, CALL, "left")
 
 
