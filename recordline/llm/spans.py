@@ -18,10 +18,6 @@ def digest(spans: Iterable[Span]) -> str:
     return hashlib.sha256(joined(spans).encode()).hexdigest()
 
 
-def overlaps(span: Span, others: Iterable[Span]) -> bool:
-    return any(span[1] < end and start < span[2] for _, start, end in others)
-
-
 def span_type(counts: Iterable[str]) -> pa.StructType:
     """Fields of a result: one count per kind, the digest of the base spans and all spans."""
     return pa.struct([(c, pa.int64()) for c in counts] + [("base_sha256", pa.string()), ("spans", pa.string())])
