@@ -4,6 +4,10 @@ Each line hash gets a HyperLogLog sketch of the sites it occurs on.  Sketches
 merge, so a site that repeats a line a million times adds one small sketch per
 task.  Where the estimate lies too near the threshold to be sure, the distinct
 sites are counted exactly.
+
+Longer lines do not recur by chance, so few sites are enough for them if the
+documents around them differ.  Lines that few sites share because they hold
+copies of one document stay: without them no copy would keep its text.
 """
 
 from __future__ import annotations
@@ -16,6 +20,10 @@ from pyspark.sql import functions as F
 from recordline.session import work_path
 
 MIN_SITES = 10
+#: Sites that are enough for a line of ``PASSAGE_CHARS`` in unlike documents; on three, most shared lines are copies'.
+PASSAGE_SITES = 4
+PASSAGE_CHARS = 20
+UNLIKE = 0.75  # unlike documents per site that a passage needs
 SKETCH_BITS = 12  # a sketch errs by about 1.04 / 2**(bits / 2)
 
 
@@ -24,9 +32,10 @@ UNEVEN = r"\s{2,}|[^\S ]"
 
 
 def _key(line: Column) -> Column:
-    """Two hashes of a line without its outer white space; null for a blank line."""
+    """Two hashes of a line without its outer white space, and whether it is long; null for a blank line."""
     bare = F.trim(F.regexp_replace(line, UNEVEN, " "))
-    return F.when(bare != "", F.struct(F.xxhash64(bare).alias("a"), F.hash(bare).alias("b")))
+    long = F.length(bare) >= PASSAGE_CHARS
+    return F.when(bare != "", F.struct(F.xxhash64(bare).alias("a"), F.hash(bare).alias("b"), long.alias("long")))
 
 
 def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
@@ -40,12 +49,20 @@ def site_sketches(lines: DataFrame) -> DataFrame:
     return lines.filter("site is not null").groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
 
 
-def widespread_lines(lines: DataFrame, sketches: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def site_estimates(sketches: DataFrame) -> DataFrame:
+    """``line`` hash and about how many ``sites`` it occurs on."""
+    return sketches.groupBy("line").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"))
+
+
+def _margin(min_sites: int) -> float:
+    return max(1.0, 4 * 1.04 / math.sqrt(2**SKETCH_BITS) * min_sites)
+
+
+def widespread_lines(lines: DataFrame, estimates: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes of lines on at least ``min_sites`` sites: by estimate, or exactly where it is close."""
-    margin = max(1.0, 4 * 1.04 / math.sqrt(2**SKETCH_BITS) * min_sites)
-    merged = sketches.groupBy("line").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"))
-    sure = merged.filter(F.col("sites") > min_sites + margin).select("line")
-    close = merged.filter(F.abs(F.col("sites") - min_sites) <= margin).select("line")
+    margin = _margin(min_sites)
+    sure = estimates.filter(F.col("sites") > min_sites + margin).select("line")
+    close = estimates.filter(F.abs(F.col("sites") - min_sites) <= margin).select("line")
     exact = (
         lines.select("site", "line")
         .join(close, "line", "left_semi")
@@ -56,9 +73,42 @@ def widespread_lines(lines: DataFrame, sketches: DataFrame, min_sites: int = MIN
     return sure.union(exact.filter(F.col("sites") >= min_sites).select("line"))
 
 
-def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
+def repeated_passages(
+    lines: DataFrame, estimates: DataFrame, min_sites: int = MIN_SITES, passage_sites: int = PASSAGE_SITES
+) -> DataFrame:
+    """Hashes of long lines on ``passage_sites`` to ``min_sites`` sites whose documents are unlike.
+
+    Copies mostly agree in their lines with the lowest and the highest hash,
+    unlike documents don't.
+    """
+    few = estimates.filter(F.col("line.long") & F.col("sites").between(passage_sites - 1, min_sites + _margin(min_sites)))
+    carriers = lines.filter("site is not null").join(few.select("line"), "line", "left_semi").select("doc_id", "site", "line")
+    ends = lines.groupBy("doc_id").agg(F.min("line.a").alias("low"), F.max("line.a").alias("high"))
+    own = F.col("line.a")
+    return (
+        carriers.join(ends, "doc_id")
+        .select(
+            "line",
+            "site",
+            F.when(F.col("low") == own, F.col("high")).otherwise(F.col("low")).alias("low"),
+            F.when(F.col("high") == own, F.col("low")).otherwise(F.col("high")).alias("high"),
+        )
+        .groupBy("line")
+        .agg(*(F.count_distinct(name).alias(name) for name in ("site", "low", "high")))
+        .filter(F.col("site") >= passage_sites)
+        .filter(F.greatest("low", "high") >= F.greatest(F.lit(passage_sites), UNLIKE * F.col("site")))
+        .select("line")
+    )
+
+
+def remove_widespread_lines(
+    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", passage_sites: int = PASSAGE_SITES
+) -> DataFrame:
     """Each document without the lines that ``min_sites`` or more sites share.
 
+    Lines of at least ``PASSAGE_CHARS`` characters go from ``passage_sites``
+    sites on if the documents that hold them are otherwise unlike.
+
     Reads ``doc_id``, ``text`` and the site column.  Lines are compared
     without outer or repeated white space; blank lines stay.  Rows without a
     site lend no spread but lose widespread lines too.  A null text stays
@@ -70,7 +120,12 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, site: s
     hashed_lines(docs, site).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
     site_sketches(lines).write.parquet(f"{folder}/sketches")
-    widespread = widespread_lines(lines, spark.read.parquet(f"{folder}/sketches"), min_sites)
+    estimates = site_estimates(spark.read.parquet(f"{folder}/sketches"))
+    estimates.filter(F.col("sites") >= min(passage_sites, min_sites) - 1).write.parquet(f"{folder}/estimates")
+    estimates = spark.read.parquet(f"{folder}/estimates")
+    widespread = widespread_lines(lines, estimates, min_sites).union(
+        repeated_passages(lines, estimates, min_sites, passage_sites)
+    )
     dropped = (
         lines.select("doc_id", "at", "line")
         .join(widespread, "line", "left_semi")

@@ -70,3 +70,16 @@ def test_only_lines_on_enough_sites_are_removed(spark):
         ("often\noften", 0),
     )
     assert remove_widespread_lines(docs.limit(0)).count() == 0
+
+
+def test_passages_on_few_sites_are_removed_and_lines_of_copies_stay(spark, prose):
+    own = lambda i: [prose(100 * i + k, 9) for k in range(8)]
+    passage, copied = [prose(k, 12) for k in range(3)], own(90)
+    texts = {i: own(i) for i in range(1, 41)}
+    rows = [(i, [*text[:4], *passage, *text[4:]] if i <= 12 else text, i % 5 if i <= 12 else i % 20) for i, text in texts.items()]
+    rows += [(50 + i, [*copied[:i], "edited", *copied[i + 1 :]], i) for i in range(6)]  # near copies on six sites
+    rows += [(60 + i, [*own(60 + i), "Yes."], i) for i in range(6)]  # short lines recur by chance
+    rows += [(70 + i, [*own(70 + i), "a saying that two sites quote"], i) for i in range(2)]
+    docs = spark.createDataFrame([(i, "\n".join(t), f"s{s}") for i, t, s in rows], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in remove_widespread_lines(docs).collect()}
+    assert got == {i: "\n".join(texts[i] if i <= 12 else t) for i, t, _ in rows}
