@@ -8,7 +8,9 @@ serve as hash keys; windows that share a key with an item's window are then
 compared word by word with the exact edit distance.
 
 Windows begin at local minima of the word hashes, which fall on the same words
-in an item and in a document that contains it.
+in an item and in a document that contains it.  Items too short to hold such a
+word for certain are compared with windows at every word, and the shortest
+items are looked up verbatim.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from recordline.llm.word_hashes import ALPHANUMERIC, hash_words, mix, slices
 
-MIN_WORDS = 8  # shorter items can't be told from coincidence and are not searched
+MIN_WORDS = 8  # with edits, shorter items can't be told from coincidence; they are found verbatim only
 MAX_EDITS = 0.2  # word edits per word of the item
 APART = 8  # among this many adjacent words, at least one begins a window
 SAMPLES, SAMPLED = 6, 4  # hash keys per window, and walk outputs per key
@@ -63,6 +65,14 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return mix(keys + np.arange(SAMPLES, dtype=np.uint64)[:, None])
 
 
+def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on."""
+    joined = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for k in range(size):
+        joined = joined * FACTOR + words[k : k + len(joined)]
+    return mix(joined)
+
+
 def edits_within(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     """Fewest word edits that turn ``item`` into some run of ``words``, and where that run ends."""
     row = np.zeros(len(words) + 1, np.int64)
@@ -76,41 +86,53 @@ def edits_within(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class Benchmark:
-    """Items' words, and per window size the sorted keys with the item and place each stands for."""
+    """Items' words, and per window size the sorted keys with the item and place each stands for.
+
+    Keys are kept apart by whether documents need a window at every word.
+    ``short`` has the sorted hashes of items under ``MIN_WORDS`` words with their items, by number of words.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
-    keys: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
-    marks: dict[int, np.ndarray]
+    keys: dict[tuple[int, bool], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    marks: dict[tuple[int, bool], np.ndarray]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def index_items(ids: list[int], texts: list[str]) -> Benchmark:
     words, borders = hash_words(pa.array(texts, pa.string()), ALPHANUMERIC)
     items = [words[a:b] for a, b in zip(borders[:-1], borders[1:], strict=True)]
-    parts: dict[int, list[tuple]] = {}
+    parts: dict[tuple[int, bool], list[tuple]] = {}
     for number, item in enumerate(items):
         if len(item) >= MIN_WORDS:
             size = window_size(len(item))
-            starts = np.flatnonzero(window_starts(item)[: len(item) - size + 1])
-            starts = starts if len(starts) else np.arange(len(item) - size + 1)
+            places = len(item) - size + 1
+            everywhere = places < APART
+            starts = np.arange(places) if everywhere else np.flatnonzero(window_starts(item)[:places])
             for keys in walk_keys(item, starts, size):
-                parts.setdefault(size, []).append((keys, np.full(len(keys), number), starts))
-    index, marks = {}, {}
-    for size, rows in parts.items():
+                parts.setdefault((size, everywhere), []).append((keys, np.full(len(keys), number), starts))
+    index, marks, short = {}, {}, {}
+    for kind, rows in parts.items():
         keys, numbers, places = (np.concatenate(column) for column in zip(*rows, strict=True))
         order = np.argsort(keys)
-        index[size] = keys[order], numbers[order], places[order]
-        marks[size] = np.zeros(1 << 20, bool)
-        marks[size][keys >> np.uint64(44)] = True
-    return Benchmark(ids, items, index, marks)
-
-
-def _proposed(words: np.ndarray, starts: np.ndarray, bench: Benchmark) -> set[tuple[int, int]]:
+        index[kind] = keys[order], numbers[order], places[order]
+        marks[kind] = np.zeros(1 << 20, bool)
+        marks[kind][keys >> np.uint64(44)] = True
+    for size in range(1, MIN_WORDS):
+        if numbers := [number for number, item in enumerate(items) if len(item) == size]:
+            keys = np.concatenate([sequence_hashes(items[number], size) for number in numbers])
+            order = np.argsort(keys)
+            short[size] = keys[order], np.array(numbers)[order]
+    return Benchmark(ids, items, index, marks, short)
+
+
+def _proposed(words: np.ndarray, bench: Benchmark) -> set[tuple[int, int]]:
     """(item, word at which it would begin) for windows that share a key with the item."""
-    found = set()
-    for size, (keys, numbers, places) in bench.keys.items():
+    found, minima = set(), np.flatnonzero(window_starts(words))
+    for (size, everywhere), (keys, numbers, places) in bench.keys.items():
+        starts = np.arange(len(words)) if everywhere else minima
         for own in walk_keys(words, starts, size):
-            likely = np.flatnonzero(bench.marks[size][own >> np.uint64(44)])
+            likely = np.flatnonzero(bench.marks[size, everywhere][own >> np.uint64(44)])
             low, high = (np.searchsorted(keys, own[likely], side) for side in ("left", "right"))
             for k in np.flatnonzero(high > low):
                 at = starts[likely[k]]
@@ -118,12 +140,28 @@ def _proposed(words: np.ndarray, starts: np.ndarray, bench: Benchmark) -> set[tu
     return found
 
 
+def _verbatim(words: np.ndarray, borders: np.ndarray, bench: Benchmark) -> Iterator[tuple[int, int, int]]:
+    """(text, item, first word) wherever a short item stands word for word."""
+    for size, (keys, numbers) in bench.short.items():
+        own = sequence_hashes(words, size)
+        low, high = (np.searchsorted(keys, own, side) for side in ("left", "right"))
+        at = np.flatnonzero(high > low)
+        texts = np.searchsorted(borders, at, "right") - 1
+        inside = at + size <= borders[texts + 1]
+        for begin, text in zip(at[inside].tolist(), texts[inside].tolist(), strict=True):
+            for number in numbers[low[begin] : high[begin]].tolist():
+                if np.array_equal(words[begin : begin + size], bench.words[number]):
+                    yield text, number, begin - int(borders[text])
+
+
 def leaks(texts: pa.Array, bench: Benchmark) -> Iterator[tuple[int, int, int, int]]:
     """(text, item, first word, edits) with the fewest edits for each text and item."""
     for first, some in slices(texts):
         words, borders = hash_words(some, ALPHANUMERIC)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for number, begin in _proposed(words, np.flatnonzero(window_starts(words)), bench):
+        for k, number, place in _verbatim(words, borders, bench):
+            best.setdefault((k, number), (0, place))
+        for number, begin in _proposed(words, bench):
             item = bench.words[number]
             most = int(MAX_EDITS * len(item))
             text = int(np.searchsorted(borders, begin + len(item) // 2, "right")) - 1
@@ -162,7 +200,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, items: int = ITEMS) -> Dat
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  Words are runs of letters and digits; the case of A-Z and
     punctuation don't count.  Null texts hold nothing.  Items of fewer than
-    ``MIN_WORDS`` words are not searched for.  The benchmark is sent to the
+    ``MIN_WORDS`` words are found where they stand word for word.  The benchmark is sent to the
     tasks in blocks of about ``items`` items, with one pass over the documents
     per block.  Returns ``doc_id``, ``item_id``, ``first_word`` and ``edits``,
     one row per document row and item found.

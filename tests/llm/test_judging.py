@@ -58,12 +58,24 @@ def test_edited_items_are_found_and_clean_texts_are_not(docs, prose, spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for items_at_once in (1000, 7):
         found = decontamination.find_leaks(docs(texts), benchmark, items_at_once).collect()
+        assert [tuple(r) for r in found if r.item_id == 51] == [(3, 51, 0, 0)]
+        found = [r for r in found if r.item_id != 51]
         assert all(r.doc_id - 200 == r.item_id and r.edits == 1 for r in found)
         assert len(found) >= 18
     assert decontamination.find_leaks(docs({}), benchmark).count() == 0
     assert decontamination.find_leaks(docs(texts), benchmark.limit(0)).count() == 0
 
 
+def test_every_verbatim_copy_of_a_short_item_is_found(prose):
+    items = [prose(k, 3 + k % 9) for k in range(450)]
+    bench = decontamination.index_items(list(range(450)), items)
+    texts = [f"{prose(k + 1000, k % 7)} {item.upper()}. {prose(k + 2000, k % 5)}" for k, item in enumerate(items)]
+    split = [part for item in items for part in item.split(" ", 1)]  # no item goes on in the next text
+    found = {(k, item): (place, edits) for k, item, place, edits in decontamination.leaks(pa.array(texts), bench)}
+    assert {k: found.get((k, k)) for k in range(450)} == {k: (k % 7, 0) for k in range(450)}
+    assert not [f for f in decontamination.leaks(pa.array(split), bench) if len(items[f[1]].split()) < 8]
+
+
 def test_edit_distance_against_the_full_table():
     rng = random.Random(3)
     for _ in range(200):
