@@ -13,9 +13,25 @@ from recordline.llm import decontamination, exact_copies, packing, shingle_join,
 from recordline.session import table_path, work_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _rows(spark: SparkSession, docs: DataFrame, nulls_first: bool = False) -> DataFrame:
+    """Each row as ``document``, with its ``text`` and a ``doc_id`` that no other row has.
+
+    Where ids are missing or repeated, rows are numbered in the order of their
+    ids and written, so that every later read sees the same numbers.
+    """
+    document = F.struct(*docs.columns).alias("document")
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return docs.select("doc_id", "text", document)
+    by_id = F.asc_nulls_first("document.doc_id") if nulls_first else F.asc_nulls_last("document.doc_id")
+    numbered = docs.select(document).orderBy(by_id, F.rand(0)).select(F.monotonically_increasing_id().alias("doc_id"), "document")
+    folder = work_path(spark, "numbered_rows", unique=True)
+    numbered.write.parquet(folder)
+    return spark.read.parquet(folder).select("doc_id", "document.text", "document")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose number is not in ``dropped``."""
+    return rows.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,18 +42,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of identical texts."""
-    return _without(docs, exact_copies.find_copies(docs).filter("not kept"))
+    """One row of each group of identical texts."""
+    rows = _rows(spark, docs, nulls_first=True)  # the last row stays, and one with an id if there is any
+    return _without(rows, exact_copies.find_copies(rows).filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of similar texts: the one with the smallest id."""
-    return _without(docs, shingle_join.similar_groups(docs).filter("doc_id != component_id"))
+    """One row of each group of similar texts: the one with the smallest id."""
+    rows = _rows(spark, docs)
+    return _without(rows, shingle_join.similar_groups(rows).filter("doc_id != component_id"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return _without(docs, decontamination.find_leaks(docs, spark.read.parquet(table_path(folder, "benchmark"))))
+    rows = _rows(spark, docs)
+    return _without(rows, decontamination.find_leaks(rows, spark.read.parquet(table_path(folder, "benchmark"))))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
