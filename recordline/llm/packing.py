@@ -48,7 +48,7 @@ class WordTokenizer:
             stem = word.rstrip(".,;:!?")
             if word.isascii() and "<|" not in word and word.lower() != word:  # special tokens match their own case only
                 found = self.word(word.lower())
-            elif stem != word and stem.isalpha():  # letters and punctuation are separate tokens
+            elif stem != word and stem.isascii() and stem.isalpha():  # letters and punctuation are separate tokens
                 found = self.word(stem) + self.word(word[len(stem) :])
             else:
                 found = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()

@@ -38,7 +38,7 @@ def test_shards_keep_equal_texts_together_and_number_rows(docs, prose):
 
 
 def test_packed_pieces_give_back_every_id(docs, prose):
-    odd = {90: None, 91: "", 92: "Don't stop. <|endoftext|> <|ENDOFTEXT|>", 93: "l'été\t½ ΣΑΣ naïve é\n\n", 94: prose(1, 6000)}
+    odd = {90: None, 91: "", 92: "Don't stop. <|endoftext|> <|ENDOFTEXT|>", 93: "l'été\t½ ΣΑΣ naïve é\n\nİ. Aİ! été,", 94: prose(1, 6000)}
     texts = {i: prose(i, 40) + "." for i in range(60)} | odd
     encode = Tokenizer.from_file(default_tokenizer()).encode
     ids = {i: [*encode(t or "", add_special_tokens=False).ids, 1] for i, t in texts.items()}
