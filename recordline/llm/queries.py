@@ -11,6 +11,7 @@ from recordline.llm import (
     line_spread,
     packing,
     personal_data,
+    pieces,
     secrets,
     shards,
     shingle_join,
@@ -74,3 +75,14 @@ def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as token pieces in sequences of 2,048 ids."""
     return packing.pack(_table(spark, folder, "documents")).drop("ids")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    rows = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "ids")
+    return pieces.decode(rows).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
