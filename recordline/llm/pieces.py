@@ -1,87 +1,80 @@
-"""Encode texts into SentencePiece ids, and decode them, word by word.
-
-A model none of whose pieces crosses the start of a word (the marker that
-stands for a space) splits every word on its own.  Each task keeps a table of
-the distinct marked words it has met with their ids, segments a word only when
-it first occurs, and joins the ids back in the order of the words.  The table
-is per task because a common one would send every text or word through a
-shuffle.  Texts for any other model are segmented whole.
+"""Encode texts into SentencePiece ids, and decode them.
+
+A model none of whose pieces crosses the marker at the start of a word splits
+every word on its own.  So each batch of texts is cut into words, each distinct
+word is segmented once, and the ids are joined back by the words' positions.
+The table of distinct words is one batch's: a common one would send every text
+or word through a shuffle.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-#: A word with all markers before it.
-MARKED_WORD = re.compile(f"[ {MARK}]+[^ {MARK}]*")
 CROSSING = re.compile(f"[^{MARK}]{MARK}")
-#: Distinct words one worker process remembers; longer words than these are segmented each time.
-TABLE_WORDS = 500_000
-TABLE_CHARS = 100
-#: Texts between two looks at the size of a result.
-TEXTS_AT_ONCE = 256
+#: Texts where a single space isn't just the border of two words: those with several in a row, at an end, or a marker of their own.
+SPACED = f"^ | $|  |{MARK}"
+#: Bytes of text whose distinct words are segmented together.
+BATCH_BYTES = 32 << 20
+IDS = pa.list_(pa.int32())
 
 
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-class WordTable(dict):
-    """Ids of marked words, segmented when first looked up."""
-
-    def __init__(self, encode: Callable[[str], list[int]]) -> None:
-        self.encode, self.lead = encode, len(encode("a"))
-
-    def __missing__(self, word: str) -> array:
-        # behind a letter, even a lone marker keeps its id
-        ids = array("i", self.encode("a" + word)[self.lead :])
-        if len(word) <= TABLE_CHARS:
-            if len(self) >= TABLE_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class Pieces:
-    """A model with the table of the words it has segmented."""
+    """A model, and whether it can segment texts word by word."""
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
-        probe = "   a\tﬁ  b "  # comes back marked but unchanged if the model doesn't normalise texts
+        probe = "   a\tﬁ  b "  # comes back marked but unchanged if the model doesn't normalise texts
         plain = self.model.normalize(probe) == (MARK + probe).replace(" ", MARK)
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
         self.by_word = plain and not any(map(CROSSING.search, pieces))
-        self.words = WordTable(self.model.encode)
 
-    def encode(self, text: str) -> array:
-        if not self.by_word:
-            return array("i", self.model.encode(text))
-        ids, words = array("i"), self.words
-        for word in MARKED_WORD.findall(" " + text) if text else ():
-            ids.extend(words[word])
-        return ids
+    def segment(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(self.model.encode(texts.to_pylist(), num_threads=1), IDS)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of texts without nulls."""
+        whole = pc.match_substring_regex(texts, SPACED if self.by_word else "")
+        words = pc.split_pattern(texts.filter(pc.invert(whole)), " ")
+        table = words.flatten().dictionary_encode()
+        joined = self.segment(table.dictionary).take(table.indices)
+        by_word = pa.ListArray.from_arrays(joined.offsets.take(words.offsets), joined.values)
+        order = np.argsort(np.argsort(whole.to_numpy(zero_copy_only=False), kind="stable"))
+        return pa.concat_arrays([by_word, self.segment(texts.filter(whole))]).take(pa.array(order))
 
 
 _LOADED: dict[str, Pieces] = {}
 
 
 def pieces(path: str) -> Pieces:
-    """One model per worker process; its table lives across tasks."""
+    """One model per worker process."""
     if path not in _LOADED:
         _LOADED[path] = Pieces(path)
     return _LOADED[path]
 
 
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive texts of about ``BATCH_BYTES`` together."""
+    number = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // BATCH_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]
+    yield from (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
     """``docs`` with ``ids``: the ids of ``text`` as the SentencePiece library gives them, without begin or end ids.
 
@@ -91,12 +84,7 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
     path = model or default_model()
 
     def run(texts: pa.Array) -> pa.Array:
-        own, flat, ends = pieces(path).encode, array("i"), [0]
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist():
-                flat.extend(own(text or ""))
-                ends.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), len(flat), [None, pa.py_buffer(flat)]))
+        return pa.concat_arrays([pieces(path).encode(part) for part in _parts(pc.fill_null(texts, ""))])
 
     return docs.withColumn("ids", F.arrow_udf(run, "array<int>")("text"))
 
@@ -106,9 +94,8 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     path = model or default_model()
 
     def run(ids: pa.Array) -> pa.Array:
-        own, out = pieces(path).model.decode, []
-        for at in range(0, len(ids), TEXTS_AT_ONCE):
-            out += [own(row or []) for row in ids.slice(at, TEXTS_AT_ONCE).to_pylist()]
-        return pa.array(out, pa.string())
+        own = pieces(path).model.decode
+        rows = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else [] for row in ids)
+        return pa.array([own(row) for row in rows], pa.string())
 
     return encoded.withColumn("decoded", F.arrow_udf(run, "string")("ids"))

@@ -1,5 +1,6 @@
 """SentencePiece ids against the library's own; all texts are made up."""
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from recordline.llm import pieces
@@ -18,19 +19,21 @@ def test_ids_and_texts_equal_the_library(docs, prose, spark):
     assert pieces.encode(docs({})).count() == 0
 
 
-def test_words_are_segmented_once(monkeypatch):
-    monkeypatch.setattr(pieces, "TABLE_WORDS", 3)
-    asked = []
-    table = pieces.WordTable(lambda text: asked.append(text) or list(text.encode()))
-    assert [table[w].tolist() for w in (" a", " b", " a", " a")] == [[32, 97], [32, 98], [32, 97], [32, 97]]
-    assert asked == ["a", "a a", "a b"]
-    for word in (" c", " d", " " + "e" * 200):
-        assert table[word].tolist() == list(word.encode())
-    assert len(table) == 1  # emptied once full; long words aren't kept
-
-
-def test_a_model_whose_pieces_cross_words_encodes_whole_texts():
-    own = pieces.Pieces(pieces.default_model())
-    own.by_word = False
-    assert own.encode("some words  here ").tolist() == own.model.encode("some words  here ")
-    assert not own.words
+def test_words_are_segmented_once_and_spaced_texts_whole(monkeypatch):
+    own, asked = pieces.Pieces(pieces.default_model()), []
+    segment = own.segment
+    monkeypatch.setattr(own, "segment", lambda texts: asked.append(texts.to_pylist()) or segment(texts))
+    texts = ["a b a", " a", "b a", "", "a  b"]
+    assert own.encode(pa.array(texts)).to_pylist() == own.model.encode(texts)
+    assert asked == [["a", "b", ""], [" a", "a  b"]]
+    own.by_word = False  # as for a model whose pieces cross words
+    assert own.encode(pa.array(texts)).to_pylist() == own.model.encode(texts)
+    assert asked[2:] == [[], texts]
+
+
+def test_batches_are_cut_by_bytes(monkeypatch):
+    monkeypatch.setattr(pieces, "BATCH_BYTES", 10)
+    texts = ["abc", "", "d" * 25, "é" * 4, "x", "y"]
+    parts = [part.to_pylist() for part in pieces._parts(pa.array(texts))]
+    assert sum(parts, []) == texts and len(parts) == 3
+    assert [part.to_pylist() for part in pieces._parts(pa.array([], pa.string()))] == [[]]
