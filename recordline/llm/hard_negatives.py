@@ -31,6 +31,7 @@ SCALE = 256
 LARGEST = 65_536.0
 BLOCK_ROWS = 16_384
 GROUP_ANCHORS = 8_192
+MOST_TASKS = 20_000
 #: Rows read from each list before the first look at the threshold; doubled each time.
 FIRST_DEPTH = 32
 
@@ -118,9 +119,11 @@ def _search(rows: DataFrame, anchors: DataFrame, blocks: int, groups: int, same_
             for place, window in enumerate(windows):
                 yield from ((anchor.id, place, i, s) for i, s in zip(window.ids.tolist(), window.scores.tolist()))
 
-    keys = ("block", "group")
+    keys, tasks = ("block", "group"), min(blocks * groups, MOST_TASKS)
     met = rows.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     asked = anchors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # a set number of partitions, since blocks are few bytes but much work
+    met, asked = met.repartition(tasks, *keys), asked.repartition(tasks, *keys)
     return met.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(run, FOUND)
 
 
