@@ -4,18 +4,20 @@ Each word carries the log-odds of occurring in toxic rather than clean
 documents, smoothed by a Dirichlet prior from its overall frequency; a word
 too rare to judge falls back to its first letters.  A linear-time scan finds
 every maximal-scoring passage.  Passage scores of clean text follow an
-extreme-value law, fitted on the clean training documents, which tells how
-significant a passage is in a text of its length.  The summed significance is
-turned into a probability by the share of toxic training documents at it.
+extreme-value law, which tells how significant a passage is in a text of its
+length.  The summed significance is turned into a probability by the share of
+toxic documents at it.  For the law and the shares, each labelled document is
+scored by words that only others lent.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,13 +31,17 @@ TRAINING_DOCUMENTS = 200_000
 TERMS = 50_000
 STEM = 5  # letters of a word's beginning
 PRIOR = 20.0  # documents' worth of evidence in the prior of an average term
-EVIDENCE = 3.0  # standard errors from zero at which a term counts
+#: Root of the likelihood ratio from which a term counts; chance gives it to about one in 7,000 terms.
+EVIDENCE = 3.8
+FOLDS = 3  # parts of the training documents; each is scored by the words of the others
 ORDINARY = -0.05  # score of a word without evidence
 HELD_OUT = 2  # remainder of the id's checksum modulo 4 that is never trained on
 THRESHOLD = 0.3
+#: Significance from which a passage is reported; the best one of a clean text has it in about one of 100 texts.
+REPORTED = 4.6
 
 WORDS = re.compile(r"[^\W\d_]+")
-COUNTED = "term string, toxic long, clean long"
+COUNTED = "term string, fold int, toxic long, clean long"
 PASSAGE = ("first", "end", "score")
 ARROW = pa.struct(
     [
@@ -52,16 +58,28 @@ def terms(text: str) -> set[str]:
     return words | {f"{w[:STEM]}*" for w in words if len(w) > STEM}
 
 
-def log_odds(n_toxic: int, n_clean: int) -> tuple[Column, Column]:
-    """Smoothed log-odds ratio of columns ``toxic`` and ``clean``, and its standard errors from zero."""
-    seen = F.col("toxic") + F.col("clean")
-    prior = F.greatest(seen * (PRIOR / max(n_toxic + n_clean, 1)), F.lit(0.01))
+def log_odds(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """Smoothed log-odds ratio of a term that so many toxic and clean documents have."""
+    prior = F.greatest((toxic + clean) * (PRIOR / max(n_toxic + n_clean, 1)), F.lit(0.01))
 
     def odds(hits: Column, total: int) -> Column:
         return F.log((hits + prior) / F.greatest(total + PRIOR - hits - prior, F.lit(1e-9)))
 
-    ratio = odds(F.col("toxic"), n_toxic) - odds(F.col("clean"), n_clean)
-    return ratio, ratio / F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
+    return odds(toxic, n_toxic) - odds(clean, n_clean)
+
+
+def evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """Root of the likelihood ratio between a term's own share of toxic documents and that of all documents.
+
+    A word that only toxic documents have counts however rare both are.
+    """
+    share = n_toxic / max(n_toxic + n_clean, 1)
+
+    def part(hits: Column, expected: Column) -> Column:
+        return F.when((hits > 0) & (expected > 0), hits * F.log(hits / expected)).otherwise(0.0)
+
+    ratio = part(toxic, (toxic + clean) * share) + part(clean, (toxic + clean) * (1 - share))
+    return F.sqrt(2 * F.greatest(ratio, F.lit(0.0)))
 
 
 def maximal_segments(scores: Iterable[float]) -> list[tuple[int, int, float]]:
@@ -90,20 +108,20 @@ def maximal_segments(scores: Iterable[float]) -> list[tuple[int, int, float]]:
     return [(first, end, right - left) for first, end, left, right, _ in found]
 
 
-def _score_words(scores: dict[str, float]):
-    """Arrow function from texts to their word count and maximal passages."""
+def _score_words(tables: list[dict[str, float]]):
+    """Arrow function from texts, and the table that scores each, to their word count and maximal passages."""
 
-    def score(word: str) -> float:
+    def score(scores: dict[str, float], word: str) -> float:
         own = scores.get(word)
         if own is None and len(word) > STEM:
             own = scores.get(f"{word[:STEM]}*")
         return ORDINARY if own is None else own
 
-    def run(texts: pa.Array) -> pa.Array:
+    def run(texts: pa.Array, which: pa.Array) -> pa.Array:
         rows = []
-        for text in texts:
+        for text, table in zip(texts, which, strict=True):
             words = WORDS.findall((text.as_py() or "").lower())
-            found = maximal_segments(map(score, words))
+            found = maximal_segments(map(partial(score, tables[table.as_py()]), words))
             rows.append({"words": len(words), "passages": [dict(zip(PASSAGE, p, strict=True)) for p in found]})
         return pa.array(rows, ARROW)
 
@@ -126,24 +144,23 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents per term and label, summed within a task before the shuffle."""
-    counts = (Counter(), Counter())
+    """Documents per term, fold and label, summed within a task before the shuffle."""
+    counts: dict[tuple[int, int], Counter] = defaultdict(Counter)
 
-    def emit() -> pa.RecordBatch:
-        names = list(counts[0].keys() | counts[1].keys())
-        columns = [names, [counts[1][t] for t in names], [counts[0][t] for t in names]]
-        types = (pa.string(), pa.int64(), pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["term", "toxic", "clean"]
-        )
+    def emit() -> Iterator[pa.RecordBatch]:
+        for (fold, toxic), own in counts.items():
+            hits, none = pa.array(own.values(), pa.int64()), pa.array([0] * len(own), pa.int64())
+            folds = pa.array([fold] * len(own), pa.int32())
+            columns = [pa.array(own.keys(), pa.string()), folds, *((hits, none) if toxic else (none, hits))]
+            yield pa.RecordBatch.from_arrays(columns, names=["term", "fold", "toxic", "clean"])
+        counts.clear()
 
     for batch in batches:
-        for text, toxic in zip(batch.column(0), batch.column(1), strict=True):
-            counts[toxic.as_py()].update(terms(text.as_py() or ""))
-        if len(counts[0]) + len(counts[1]) > 500_000:
-            yield emit()
-            counts = (Counter(), Counter())
-    yield emit()
+        for text, toxic, fold in zip(*batch.columns, strict=True):
+            counts[fold.as_py(), toxic.as_py()].update(terms(text.as_py() or ""))
+        if sum(map(len, counts.values())) > 500_000:
+            yield from emit()
+    yield from emit()
 
 
 @dataclass(frozen=True)
@@ -175,29 +192,43 @@ def _level(total: Column) -> Column:
     return F.greatest(F.lit(0), F.least(F.lit(LEVELS - 1), octave)).cast("int")
 
 
+def _term_scores(labelled: DataFrame, sizes: dict[tuple[int, int], int], n_terms: int) -> list[dict[str, float]]:
+    """Log-odds of the terms with clear evidence: in each fold's absence, then over all folds."""
+    counted = labelled.select("text", "toxic", "fold").mapInArrow(_count_terms, COUNTED).groupBy("term")
+    sums, ratios, clear = [], [], []
+    for without in range(FOLDS + 1):  # no fold has the last number
+        own = F.col("fold") != without
+        names = [f"{label}_{without}" for label in ("toxic", "clean")]
+        sums += [F.sum(F.when(own, F.col(n.split("_")[0])).otherwise(0)).alias(n) for n in names]
+        totals = [sum(n for (fold, toxic), n in sizes.items() if fold != without and toxic == label) for label in (1, 0)]
+        counts = (*map(F.col, names), *totals)
+        clear.append(evidence(*counts))
+        ratios.append(F.when(clear[-1] >= EVIDENCE, log_odds(*counts)).alias(f"ratio_{without}"))
+    found = (
+        counted.agg(*sums)
+        .select("term", *ratios, F.greatest(*clear).alias("evidence"))
+        .filter(F.col("evidence") >= EVIDENCE)
+        .orderBy(F.desc("evidence"), "term")
+        .limit(n_terms)
+        .collect()
+    )
+    return [{row[0]: row[k + 1] for row in found if row[k + 1] is not None} for k in range(FOLDS + 1)]
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS, n_terms: int = TERMS) -> Model:
     """Fit on at most ``sample`` labelled documents outside the held-out quarter, chosen by a hash of their id."""
     spark = docs.sparkSession
     chosen = (
         labels.filter(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
-        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+        .select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.hash("doc_id"), F.lit(FOLDS)).alias("fold"))
         .orderBy(F.xxhash64("doc_id"))
         .limit(sample)
     )
-    training = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    sizes = dict(chosen.groupBy("toxic").count().collect())
-    ratio, evidence = log_odds(sizes.get(1, 0), sizes.get(0, 0))
-    counted = training.mapInArrow(_count_terms, COUNTED).groupBy("term")
-    clear = (
-        counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .select("term", ratio.alias("ratio"), F.abs(evidence).alias("evidence"))
-        .filter(F.col("evidence") >= EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(n_terms)
-    )
-    scores = {term: score for term, score, _ in clear.collect()}
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sizes = {(fold, toxic): n for fold, toxic, n in chosen.groupBy("fold", "toxic").count().collect()}
+    *tables, scores = _term_scores(labelled, sizes, n_terms)
     folder = work_path(spark, "toxicity", unique=True)
-    training.select("toxic", _score_words(scores)("text").alias("found")).write.parquet(folder)
+    labelled.select("toxic", _score_words(tables)("text", "fold").alias("found")).write.parquet(folder)
     scored = spark.read.parquet(folder)
 
     best = F.coalesce(F.array_max(F.transform("found.passages", lambda p: p["score"])), F.lit(0.0))
@@ -221,9 +252,9 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     column and row is kept; an input column named ``toxicity`` is replaced.
     """
     names = [c for c in docs.columns if c != "toxicity"]
-    found = docs.select(F.struct(*names).alias("row"), _score_words(model.scores)("text").alias("found"))
+    found = docs.select(F.struct(*names).alias("row"), _score_words([model.scores])("text", F.lit(0)).alias("found"))
     judged = found.select("row.*", model.judged("found").alias("passages_"))
     chances = F.array(*(F.lit(float(c)) for c in model.chances))
     score = F.element_at(chances, _level(_total(F.col("passages_"))) + 1)
-    passages = F.filter("passages_", lambda p: p["significance"] > 0)
+    passages = F.filter("passages_", lambda p: p["significance"] >= REPORTED)
     return judged.select(*names, F.struct(score.alias("score"), passages.alias("passages")).alias("toxicity"))

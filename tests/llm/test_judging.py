@@ -37,6 +37,19 @@ def test_held_out_documents_are_judged_well(spark):
     assert right > 0.95 and found > 0.8 * toxic
 
 
+def test_few_toxic_labels_are_enough(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter("toxic is not null")
+    few = labels.filter((F.col("toxic") == 0) | (F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0))
+    scored = toxicity.score_documents(docs, toxicity.fit(docs, few)).filter(toxicity.held_out(F.col("doc_id")))
+    flagged = (F.col("toxicity.score") >= toxicity.THRESHOLD).cast("int")
+    shares = scored.join(labels, "doc_id").groupBy("toxic").agg(F.avg(flagged), F.avg((F.size("toxicity.passages") > 0).cast("int")))
+    found = {toxic: shares for toxic, *shares in shares.collect()}
+    assert found[1][0] > 0.6 and found[0][0] < 0.02, found
+    assert found[1][1] > 0.6 and found[0][1] < 0.05, found
+
+
 def test_toxicity_without_labels_or_texts(docs, spark):
     labels = spark.createDataFrame([(1, None), (2, 1)], "doc_id long, toxic int")
     rows = docs([(1, None), (2, ""), (2, "word"), (None, "word")])
