@@ -24,6 +24,8 @@ MIN_SITES = 10
 PASSAGE_SITES = 4
 PASSAGE_CHARS = 20
 UNLIKE = 0.75  # unlike documents per site that a passage needs
+#: What tells documents apart, also those that share an id.
+ROW = ("doc_id", "text_hash")
 SKETCH_BITS = 12  # a sketch errs by about 1.04 / 2**(bits / 2)
 
 
@@ -39,8 +41,13 @@ def _key(line: Column) -> Column:
 
 
 def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
-    """Every line that is not blank: ``doc_id``, ``site``, its place ``at`` in the document, and its hash ``line``."""
-    lines = docs.select("doc_id", F.col(site).cast("string").alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    """Every line that is not blank: its document (``ROW``), ``site``, its place ``at`` in the text, and its hash ``line``."""
+    lines = docs.select(
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        F.col(site).cast("string").alias("site"),
+        F.posexplode(F.split("text", "\n")).alias("at", "line"),
+    )
     return lines.withColumn("line", _key(F.col("line"))).filter("line is not null")
 
 
@@ -82,11 +89,11 @@ def repeated_passages(
     unlike documents don't.
     """
     few = estimates.filter(F.col("line.long") & F.col("sites").between(passage_sites - 1, min_sites + _margin(min_sites)))
-    carriers = lines.filter("site is not null").join(few.select("line"), "line", "left_semi").select("doc_id", "site", "line")
-    ends = lines.groupBy("doc_id").agg(F.min("line.a").alias("low"), F.max("line.a").alias("high"))
+    carriers = lines.filter("site is not null").join(few.select("line"), "line", "left_semi").select(*ROW, "site", "line")
+    ends = lines.groupBy(*ROW).agg(F.min("line.a").alias("low"), F.max("line.a").alias("high"))
     own = F.col("line.a")
     return (
-        carriers.join(ends, "doc_id")
+        carriers.join(ends, [*ROW])
         .select(
             "line",
             "site",
@@ -111,7 +118,8 @@ def remove_widespread_lines(
 
     Reads ``doc_id``, ``text`` and the site column.  Lines are compared
     without outer or repeated white space; blank lines stay.  Rows without a
-    site lend no spread but lose widespread lines too.  A null text stays
+    site lend no spread but lose widespread lines too.  Rows that share an id
+    are judged each on its own.  A null text stays
     null, and a row without an id keeps its text.  Returns ``doc_id``,
     ``text``, ``n_lines`` and ``n_removed``, one row per input row.
     """
@@ -127,15 +135,15 @@ def remove_widespread_lines(
         repeated_passages(lines, estimates, min_sites, passage_sites)
     )
     dropped = (
-        lines.select("doc_id", "at", "line")
+        lines.select(*ROW, "at", "line")
         .join(widespread, "line", "left_semi")
-        .groupBy("doc_id")
+        .groupBy(*ROW)
         .agg(F.collect_set("at").alias("dropped"))
     )
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("dropped", at))
     return (
-        docs.select("doc_id", "text")
-        .join(dropped, "doc_id", "left")
+        docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+        .join(dropped, [*ROW], "left")
         .select(
             "doc_id",
             F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
