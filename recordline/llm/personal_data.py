@@ -41,7 +41,7 @@ NOT_DIGITS = re.compile(r"[^0-9]++")
 
 #: Candidate generators; they overlap on purpose.
 LOOSE_EMAIL = re.compile(
-    r"[\w.+-]++ ?(?:[\[({<]at[\])}>]|@) ?[\w-]++(?: ?(?:\.|[\[({<]dot[\])}>]) ?[\w-]++)+", re.IGNORECASE
+    r"(?<![\w.+-])[\w.+-]++ ?(?:[\[({<]at[\])}>]|@) ?[\w-]++(?: ?(?:\.|[\[({<]dot[\])}>]) ?[\w-]++)+", re.IGNORECASE
 )
 LOOSE_NUMBER = re.compile(r"[0-9]++(?:[ ().,/_-]{1,3}[0-9]++)*+")
 #: The digits next to a number, and what parts them from it.
