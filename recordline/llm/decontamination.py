@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from recordline.llm.word_hashes import ALPHANUMERIC, hash_words, mix, slices
 
+WORD = r"[^\x00-/:-@\[-`{-\x7F]+"  # letters and digits, and everything beyond ASCII
 MIN_WORDS = 8  # with edits, shorter items can't be told from coincidence; they are found verbatim only
 MAX_EDITS = 0.2  # word edits per word of the item
 APART = 8  # among this many adjacent words, at least one begins a window

@@ -83,3 +83,12 @@ def test_passages_on_few_sites_are_removed_and_lines_of_copies_stay(spark, prose
     docs = spark.createDataFrame([(i, "\n".join(t), f"s{s}") for i, t, s in rows], "doc_id long, text string, source string")
     got = {r.doc_id: r.text for r in remove_widespread_lines(docs).collect()}
     assert got == {i: "\n".join(texts[i] if i <= 12 else t) for i, t, _ in rows}
+
+
+def test_documents_with_one_id_lose_only_their_own_lines(spark):
+    shared = "a notice on every site"
+    rows = [(i, f"own {i}\n{shared}", f"s{i}") for i in range(12)]
+    rows += [(50, f"{shared}\nfirst text", "s1"), (50, f"second text\n{shared}", "s2"), (50, f"second text\n{shared}", "s3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = remove_widespread_lines(docs).filter("doc_id = 50").select("text", "n_removed").collect()
+    assert sorted(map(tuple, got)) == [("first text", 1), ("second text", 1), ("second text", 1)]
