@@ -37,8 +37,8 @@ def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below the toxicity threshold."""
     model = toxicity.fit(docs, spark.read.parquet(table_path(folder, "labels")))
-    scored = toxicity.score_documents(docs, model)
-    return scored.filter(F.col("toxicity.score") < toxicity.THRESHOLD).select(*docs.columns)
+    scored = toxicity.score_documents(docs.select("text", F.struct(*docs.columns).alias("document")), model)
+    return scored.filter(F.col("toxicity.score") < toxicity.THRESHOLD).select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,10 +53,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return _without(rows, shingle_join.similar_groups(rows).filter("doc_id != component_id"))
 
 
-def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    rows = _rows(spark, docs)
-    return _without(rows, decontamination.find_leaks(rows, spark.read.parquet(table_path(folder, "benchmark"))))
+def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str, least_words: int = decontamination.MIN_WORDS) -> DataFrame:
+    """Documents that contain no benchmark item of ``least_words`` or more words; shorter ones occur by chance."""
+    rows, benchmark = _rows(spark, docs), spark.read.parquet(table_path(folder, "benchmark"))
+    long_enough = F.size(F.regexp_extract_all("text", F.lit(decontamination.WORD), F.lit(0))) >= least_words
+    return _without(rows, decontamination.find_leaks(rows, benchmark.filter(long_enough)))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
