@@ -87,16 +87,15 @@ def producer_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_record_per_person(
-    spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID, table: str | None = None, buckets: int = 64
+    spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID, table: str | None = None
 ) -> DataFrame:
-    """Merge the whole log into the person table keyed by (demo_id, id_persona) and return the table.
+    """Build the person table keyed by (demo_id, id_persona) from the whole log and return it.
 
-    The merge is the same one the streaming upsert applies per micro-batch,
-    so a table built here can be kept current by the stream afterwards.
+    It stands before all batches of the streaming upsert, which can keep the
+    table current afterwards.
     """
     table = table or work_path(spark, "person_table", unique=True)
-    # the merge spreads a plain scan over the cores itself
-    U.merge_batch(spark, message_log(spark, base_dir, decoding=False), 0, table, run_id, buckets)
+    U.build_person_table(spark, message_log(spark, base_dir, decoding=False), table, run_id)
     return U.person_table(spark, table)
 
 

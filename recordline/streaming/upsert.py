@@ -1,39 +1,34 @@
 """Keep a person table current by merging each micro-batch into it.
 
-The table is keyed by (demo_id, id_persona).  A micro-batch adds one folder
-with its own winner per person; the current record is the winner over all
-folders, by (timestamp, offset, partition, topic).  Every ``compact_every``
-batches the winners so far are written as a new base, and reading starts
-there.  A batch only ever writes its own folder, so a crash loses nobody and
-replaying the batch after a restart leaves the table unchanged.
+The table is keyed by (demo_id, id_persona).  A batch adds its own winner per
+person; the current record is the winner over all batches, by (timestamp,
+offset, partition, topic).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from recordline.operators.positions import LATEST_COLUMNS, identified_records, latest_per_person
 from recordline.schema import DEFAULT_RUN_ID, MESSAGE_SCHEMA, RECORD_SCHEMA
-from recordline.session import latest_batch, path_exists
 from recordline.sources.messages import spread
+from recordline.streaming.merged import COMPACT_EVERY, MergedTable
 
-COMPACT_EVERY = 50
-TABLE_SCHEMA = StructType([f for f in (*RECORD_SCHEMA, *MESSAGE_SCHEMA) if f.name in LATEST_COLUMNS])
+TABLE_SCHEMA = StructType([{f.name: f for f in (*RECORD_SCHEMA, *MESSAGE_SCHEMA)}[name] for name in LATEST_COLUMNS])
 
 
-def _changes(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """Winners of the latest base and of every batch after it, below batch ``before``."""
-    base = latest_batch(spark, f"{table}/base", before)
-    found = spark.createDataFrame([], TABLE_SCHEMA)
-    if path_exists(spark, f"{table}/changes"):
-        batches = spark.read.schema(StructType([*TABLE_SCHEMA, StructField("batch_id", LongType())])).parquet(f"{table}/changes")
-        after = F.col("batch_id") > (-1 if base is None else base)
-        found = batches.filter(after & (F.col("batch_id") < (2**62 if before is None else before))).drop("batch_id")
-    if base is not None:
-        found = found.unionByName(spark.read.schema(TABLE_SCHEMA).parquet(f"{table}/base/batch_id={base}"))
-    return found.select(*LATEST_COLUMNS)
+def _people(spark: SparkSession, table: str, compact_every: int = COMPACT_EVERY) -> MergedTable:
+    return MergedTable(spark, table, TABLE_SCHEMA, latest_per_person, compact_every)
+
+
+def _winners(messages: DataFrame, run_id: str) -> DataFrame:
+    return latest_per_person(identified_records(spread(messages), run_id))
+
+
+def build_person_table(spark: SparkSession, messages: DataFrame, table: str, run_id: str = DEFAULT_RUN_ID) -> None:
+    """Start the table from a whole log (a plain scan); a stream can then keep it current."""
+    _people(spark, table).replace(_winners(messages, run_id))
 
 
 def merge_batch(
@@ -45,11 +40,7 @@ def merge_batch(
     compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Merge one batch of messages (a plain scan or micro-batch) into the person table."""
-    winners = latest_per_person(identified_records(spread(batch), run_id)).select(*LATEST_COLUMNS)
-    winners.write.mode("overwrite").parquet(f"{table}/changes/batch_id={batch_id}")
-    if (batch_id + 1) % compact_every == 0:
-        merged = latest_per_person(_changes(spark, table, batch_id + 1))
-        merged.write.mode("overwrite").parquet(f"{table}/base/batch_id={batch_id}")
+    _people(spark, table, compact_every).add(_winners(batch, run_id), batch_id)
 
 
 def upsert_person_table(
@@ -62,9 +53,10 @@ def upsert_person_table(
     trigger: dict | None = None,
 ):
     """Start the merging query; returns it."""
-    w = messages.writeStream.foreachBatch(
-        lambda df, bid: merge_batch(spark, df, bid, table, run_id, compact_every)
-    ).option("checkpointLocation", checkpoint)
+    people = _people(spark, table, compact_every)
+    w = messages.writeStream.foreachBatch(lambda df, bid: people.add(_winners(df, run_id), bid)).option(
+        "checkpointLocation", checkpoint
+    )
     if trigger:
         w = w.trigger(**trigger)
     return w.start()
@@ -72,4 +64,4 @@ def upsert_person_table(
 
 def person_table(spark: SparkSession, table: str) -> DataFrame:
     """The current record of every person."""
-    return latest_per_person(_changes(spark, table)).select(*LATEST_COLUMNS)
+    return latest_per_person(_people(spark, table).rows()).select(*LATEST_COLUMNS)

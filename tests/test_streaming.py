@@ -268,3 +268,16 @@ def test_person_table_after_a_first_batch_without_records(spark, sf001, tmp_path
     assert U.person_table(spark, table).count() == 0
     U.merge_batch(spark, log, 1, table)
     assert _rows(U.person_table(spark, table)) == _rows(Pos.latest_record_per_person(message_log(spark, sf001)))
+
+
+def test_capped_subscription_after_a_first_start_without_messages(spark, sf001, tmp_path):
+    from recordline.plans import streams
+
+    tables, root = tmp_path / "tables", str(tmp_path / "sub")
+    log = pq.read_table(os.path.join(sf001, "topic_messages.parquet"))
+    tables.mkdir()
+    for rows in (0, 0, 900):
+        pq.write_table(log.slice(0, rows), tables / "topic_messages.parquet")
+        got = streams.capped_batch_subscription(spark, str(tables), root=root)
+        want = spark.read.parquet(str(tables)).filter(F.col("topic").isin(list(ZONE_TOPICS))).select(*POSITION).distinct()
+        assert _rows(got.select(*POSITION)) == _rows(want)
