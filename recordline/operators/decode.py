@@ -121,15 +121,15 @@ def accepted_messages(messages: DataFrame, topics: tuple[str, ...] = ZONE_TOPICS
     return classify_messages(zone).filter(F.col(ACCEPTED)).drop(ACCEPTED)
 
 
-def _default(field, run_id: str) -> Column:
+def _default(field, run_id: str | Column) -> Column:
     if field.default == RUN_DEFAULT:
-        return F.lit(run_id)
+        return run_id if isinstance(run_id, Column) else F.lit(run_id)
     if field.default == TOPIC_DEFAULT:
         return F.col("topic")
     return F.lit(field.default).cast(field.spark_type)
 
 
-def filled_fields(parsed: Column, run_id: str, names: tuple[str, ...] | None = None) -> list[Column]:
+def filled_fields(parsed: Column, run_id: str | Column, names: tuple[str, ...] | None = None) -> list[Column]:
     """Typed value of each present key, else its default; explicit null stays null.
 
     ``names`` limits the output to those fields (all 16 by default).

@@ -41,14 +41,18 @@ WINNER_ORDER = ("timestamp", "offset", "partition", "topic")
 LATEST_COLUMNS = (*FIELD_NAMES, "topic", "partition", "offset", "timestamp")
 
 
-def identified_records(messages: DataFrame, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+def identified_records(messages: DataFrame, run_id: str = DEFAULT_RUN_ID, as_sent: tuple[str, ...] = ()) -> DataFrame:
     """Accepted zone-topic messages with an id key, normalised, beside position and timestamp.
 
+    Fields in ``as_sent`` keep a null where the key is absent, instead of its default.
+
     Copies of a position are not removed here: they are identical, so any
     later max over them picks the same row.
     """
     acc = D.classify_messages(messages.filter(on_topics(ZONE_TOPICS))).filter(F.col(D.ACCEPTED))
-    filled = D.computed(acc, *D.filled_fields(F.col(D.PARSED), run_id))
+    sent = [P.field_value(F.col(D.PARSED), n, F.col(D.KINDS)).alias(n) for n in as_sent]
+    rest = tuple(n for n in FIELD_NAMES if n not in as_sent)
+    filled = D.computed(acc, *D.filled_fields(F.col(D.PARSED), run_id, rest), *sent)
     # An absent id was filled with 0; only a key present with a value identifies a person.
     has_id = P.present(F.col(D.PARSED)["id_persona"]) & F.col("id_persona").isNotNull()
     return filled.filter(has_id).select(*POSITION, "timestamp", *FIELD_NAMES)

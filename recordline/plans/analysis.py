@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordline.operators import aggregates as A
+from recordline.operators import cube
 from recordline.operators import decode as D
+from recordline.operators import positions as Pos
+from recordline.schema import DEFAULT_RUN_ID
 from recordline.sources.messages import message_log
 
 ZONE_KEYS = ("zona", "topic_destino", "id_persona")
@@ -72,6 +75,13 @@ def mean_income_by_clean_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.mean_income_by_clean_state(A.zone_decoded(message_log(spark, base_dir), INCOME_KEYS))
 
 
+def income_cube(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """People, mean and median income for every combination of state, occupation and education, with all subtotals."""
+    as_sent = (*cube.DIMENSIONS, "ingreso_mensual")
+    records = Pos.identified_records(message_log(spark, base_dir), run_id, as_sent)
+    return cube.income_cube(Pos.latest_per_person(records))
+
+
 def approx_income_quantiles_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Income quartiles per state within a 1% rank error."""
     return A.approx_income_quantiles_by_state(A.zone_decoded(message_log(spark, base_dir), ("estado", "ingreso_mensual")))

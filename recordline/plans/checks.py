@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordline.operators import decode as D
+from recordline.operators import history as H
 from recordline.operators import positions as Pos
 from recordline.operators import quality as Q
 from recordline.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
@@ -99,6 +100,15 @@ def latest_record_per_person(
     return U.person_table(spark, table)
 
 
+def person_history(
+    spark: SparkSession, base_dir: str, run_id: str = D.DEFAULT_RUN_ID, out_path: str | None = None
+) -> DataFrame:
+    """Write every version of each person's record with its time span as a table, and return it."""
+    out_path = out_path or work_path(spark, "person_history", unique=True)
+    H.person_versions(Pos.identified_records(message_log(spark, base_dir), run_id)).write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 # The result of each job stated independently in SQL (DuckDB dialect, tables
 # registered as views under their names); tests compare the jobs with these.
 
