@@ -2,10 +2,10 @@
 
 Archive files arrive as physical lines (file name, line number, text).
 JSON Lines files hold one object per line.  CSV files may hold a quoted
-value that spans lines; a record starts at a line before which the file
-holds an even number of quote characters, found with a chunked prefix sum,
-so only the lines of multi-line records are grouped and no file is ever
-read by one task.
+value that spans lines, so where a record begins depends on all lines before.
+Each line is judged on its own for both cases: whether it ends inside a quoted
+value if it begins outside of one, and if it begins inside.  Running counts
+over chunks of a file combine these answers, so no file is read by one task.
 """
 
 from __future__ import annotations
@@ -19,17 +19,15 @@ from recordline.operators.ranges import DEFAULT_CHUNK, scan
 from recordline.schema import FIELD_NAMES, RECORD_FIELDS, ZONE_TOPICS
 
 LINE_KEYS = ("file_name", "line_no")
-CSV_HEADER = ",".join(FIELD_NAMES)
-_SENTINEL = "\u0001"
-CSV_READ_OPTIONS = {
-    "nullValue": "\u0000",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "quote": '"',
-    "escape": '"',
-    "mode": "PERMISSIVE",
-}
+
+# A quote opens a quoted value only as a field's first character; inside, two quotes stand for one.
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED}"[^,]*+|[^",][^,]*+|)'
+#: Lines that end inside a quoted value, if they begin outside of one and if they begin inside.
+ENDS_INSIDE_FROM_OUTSIDE = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
+ENDS_INSIDE_FROM_INSIDE = rf'\A{_QUOTED}(?:\z|"[^,]*+,(?:{_FIELD},)*+"{_QUOTED}\z)'
+_FIELDS = rf',("{_QUOTED}(?:"[^,]*+|\z)|[^",][^,]*+|)'
+_VALUE = rf'\A"({_QUOTED})(?:"([^,]*+))?\z'
 
 
 def _with_ext(lines: DataFrame, ext: str) -> DataFrame:
@@ -53,17 +51,41 @@ def json_quarantine(lines: DataFrame) -> DataFrame:
     return json_archive_lines(lines).filter(~F.col("_ok")).select(*LINE_KEYS, "line")
 
 
+def _with_quote_state(lines: DataFrame, chunk: int) -> DataFrame:
+    """Add ``_inside`` (the line begins inside a quoted value) and ``_ends_inside``.
+
+    A line can end the same way however it begins, turn inside into outside
+    and back, or leave things as they are.  So the state before a line is that
+    after the last line of the first kind, turned by each one of the second
+    kind since.  The mark of a line of the first kind carries its number and,
+    in the last bit, its state less the turns before it.
+    """
+    line, quoted = F.col("line"), F.col("line").contains('"')
+    opens, stays = quoted & line.rlike(ENDS_INSIDE_FROM_OUTSIDE), ~quoted | line.rlike(ENDS_INSIDE_FROM_INSIDE)
+    s = D.computed(lines, opens.alias("_opens"), stays.alias("_stays"))
+    s = s.withColumn("_turn", (F.col("_opens") & ~F.col("_stays")).cast("long"))
+    s = scan(s, ["file_name"], "line_no", "_turn", "_turns", "sum", False, chunk)
+    turns = F.coalesce("_turns", F.lit(0))
+    mark = F.col("line_no") * 2 + F.pmod(F.col("_opens").cast("long") + turns, F.lit(2))
+    s = s.withColumn("_mark", F.when(F.col("_opens") == F.col("_stays"), mark))
+    s = scan(s, ["file_name"], "line_no", "_mark", "_last", "max", False, chunk)
+    inside = F.pmod(F.coalesce("_last", F.lit(0)) + turns, F.lit(2)) == 1
+    s = s.withColumn("_inside", inside)
+    return s.select(*lines.columns, "_inside", F.when(inside, F.col("_stays")).otherwise(F.col("_opens")).alias("_ends_inside"))
+
+
 def csv_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Assemble CSV records: ``file_name``, ``line_no`` of the first line, ``text``."""
-    csv = _with_ext(lines, ".csv").select(*LINE_KEYS, "line")
-    q = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    csv = csv.withColumn("_q", q)
-    s = scan(csv, ["file_name"], "line_no", "_q", "_qbefore", "sum", False, chunk)
-    s = s.withColumn("_start", F.coalesce(F.col("_qbefore"), F.lit(0)) % 2 == 0)
-    single = s.filter(F.col("_start") & (F.col("_q") % 2 == 0)).select(*LINE_KEYS, F.col("line").alias("text"))
+    """Assemble CSV records: ``file_name``, ``line_no`` of the first line, ``text``.
+
+    A value that is never closed reaches to the end of its file.
+    """
+    s = _with_quote_state(_with_ext(lines, ".csv").select(*LINE_KEYS, "line"), chunk)
+    whole = ~F.col("_inside") & ~F.col("_ends_inside")
+    closed = F.regexp_replace("line", "\r\\z", "")
+    single = s.filter(whole).select(*LINE_KEYS, closed.alias("text"))
     # Lines of multi-line records: find each line's record start, then join them in order.
-    multi = s.filter(~(F.col("_start") & (F.col("_q") % 2 == 0)))
-    multi = multi.withColumn("_mark", F.when(F.col("_start"), F.col("line_no")))
+    multi = s.filter(~whole).withColumn("_mark", F.when(~F.col("_inside"), F.col("line_no")))
+    multi = multi.withColumn("line", F.when(F.col("_ends_inside"), F.col("line")).otherwise(closed))
     multi = scan(multi, ["file_name"], "line_no", "_mark", "_rec", "max", True, chunk)
     joined = multi.groupBy("file_name", "_rec").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_ls")
@@ -73,8 +95,18 @@ def csv_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
         F.col("_rec").alias("line_no"),
         F.array_join(F.transform("_ls", lambda x: x["line"]), "\n").alias("text"),
     )
-    recs = single.unionByName(multi_text)
-    return recs.withColumn("text", F.regexp_replace("text", "\r$", "")).filter(F.col("text") != CSV_HEADER)
+    return single.unionByName(multi_text)
+
+
+def csv_values(text: Column) -> Column:
+    """The field values of one record, quotes resolved."""
+
+    def value(raw: Column) -> Column:
+        body, rest = (F.regexp_extract(raw, _VALUE, k) for k in (1, 2))
+        return F.when(raw.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), rest)).otherwise(raw)
+
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELDS), F.lit(1)), value)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def _csv_value(raw: Column, field) -> tuple[Column, Column]:
@@ -91,19 +123,15 @@ def _csv_value(raw: Column, field) -> tuple[Column, Column]:
 
 
 def parse_csv_records(records: DataFrame) -> DataFrame:
-    """Parse assembled records; ``_ok`` marks exactly 16 fields that all convert.
+    """Parse assembled records, headers left out; ``_ok`` marks exactly 16 fields that all convert.
 
     ``_fields_ok`` tells whether the record had 16 fields, ``_bad`` lists
     the fields whose text does not convert.
     """
-    n = len(RECORD_FIELDS)
-    schema = ", ".join(f"c{i} string" for i in range(n + 2))
-    parsed = F.from_csv(F.concat("text", F.lit("," + _SENTINEL)), schema, CSV_READ_OPTIONS)
-    r = records.withColumn("_p", parsed)
-    count_ok = (r["_p"][f"c{n}"] == _SENTINEL) & r["_p"][f"c{n + 1}"].isNull()
+    r = D.computed(records, csv_values(F.col("text")).alias("_p")).filter(F.col("_p") != F.array(*map(F.lit, FIELD_NAMES)))
     cols, flags = [], []
     for i, f in enumerate(RECORD_FIELDS):
-        v, b = _csv_value(r["_p"][f"c{i}"], f)
+        v, b = _csv_value(F.get("_p", F.lit(i)), f)
         cols.append(v.alias(f.name))
         flags.append(F.when(b, F.lit(f.name)))
     bad = F.filter(F.array(*flags), lambda x: x.isNotNull())
@@ -112,21 +140,23 @@ def parse_csv_records(records: DataFrame) -> DataFrame:
         "line_no",
         "text",
         *cols,
-        F.coalesce(count_ok, F.lit(False)).alias("_fields_ok"),
+        (F.size("_p") == len(RECORD_FIELDS)).alias("_fields_ok"),
         bad.alias("_bad"),
     ).withColumn("_ok", F.col("_fields_ok") & (F.size("_bad") == 0))
 
 
-def reload_csv_archive(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Typed records of CSV archive files; headers skipped, broken records left out."""
-    p = parse_csv_records(csv_records(lines, chunk))
-    return p.filter(F.col("_ok")).select("file_name", "line_no", *FIELD_NAMES)
+def parsed_csv_archive(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    return parse_csv_records(csv_records(lines, chunk))
+
+
+def reload_csv_archive(parsed: DataFrame) -> DataFrame:
+    """Typed records of parsed CSV archive files; broken records left out."""
+    return parsed.filter(F.col("_ok")).select("file_name", "line_no", *FIELD_NAMES)
 
 
-def csv_quarantine(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def csv_quarantine(parsed: DataFrame) -> DataFrame:
     """CSV records that are not 16 convertible fields, with file name and first line number."""
-    p = parse_csv_records(csv_records(lines, chunk))
-    return p.filter(~F.col("_ok")).select("file_name", "line_no", "text")
+    return parsed.filter(~F.col("_ok")).select("file_name", "line_no", "text")
 
 
 def archive_quarantine(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -141,7 +171,7 @@ def archive_quarantine(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFram
         F.array().cast("array<string>").alias("fields"),
         F.col("line").alias("text"),
     )
-    c = parse_csv_records(csv_records(lines, chunk)).filter(~F.col("_ok")).select(
+    c = parsed_csv_archive(lines, chunk).filter(~F.col("_ok")).select(
         *LINE_KEYS,
         F.when(~F.col("_fields_ok"), F.lit("wrong_field_count")).otherwise(F.lit("unparsable_value")).alias("reason"),
         F.when(F.col("_fields_ok"), F.col("_bad")).otherwise(F.array().cast("array<string>")).alias("fields"),
@@ -150,10 +180,14 @@ def archive_quarantine(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFram
     return j.unionByName(c)
 
 
+def all_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Records of both formats."""
+    return reload_json_archive(lines).unionByName(reload_csv_archive(parsed_csv_archive(lines, chunk)))
+
+
 def archived_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Records of both formats with a non-null id."""
-    both = reload_json_archive(lines).unionByName(reload_csv_archive(lines, chunk))
-    return both.filter(F.col("id_persona").isNotNull())
+    return all_records(lines, chunk).filter(F.col("id_persona").isNotNull())
 
 
 def dedupe_archive_replays(records: DataFrame) -> DataFrame:
@@ -210,3 +244,12 @@ def republish_messages(json_records: DataFrame) -> DataFrame:
         F.col("id_persona").cast("string").cast("binary").alias("key"),
         value.alias("value"),
     )
+
+
+def repaired_records(records: DataFrame) -> DataFrame:
+    """One record per stem (file name without extension) and person: the JSON file's first, or else the CSV file's."""
+    stem = F.regexp_replace("file_name", r"\.(json|csv)$", "").alias("stem")
+    rest = [n for n in FIELD_NAMES if n not in ("demo_id", "id_persona")]
+    best = F.min(F.struct(F.col("file_name").endswith(".csv"), "first_line_no", *rest)).alias("_f")
+    agg = first_archived(records).groupBy(stem, "demo_id", "id_persona").agg(best)
+    return agg.select("stem", *[F.col(n if n in ("demo_id", "id_persona") else f"_f.{n}").alias(n) for n in FIELD_NAMES])

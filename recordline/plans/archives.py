@@ -7,11 +7,12 @@ root is given, a fresh folder under the session's checkpoint root is used.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordline.operators import archive as Arc
 from recordline.operators import decode as D
 from recordline.schema import DEFAULT_RUN_ID, POSITION
-from recordline.session import work_path
+from recordline.session import work_path, written
 from recordline.sinks import archive as W
 from recordline.sinks.topics import write_to_topic_folders
 from recordline.sources.messages import message_log
@@ -78,9 +79,9 @@ def reload_json_archive(spark: SparkSession, base_dir: str, quarantine: str | No
 def reload_csv_archive(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
     """Typed records of the CSV archive files; broken records go to ``quarantine``."""
     quarantine = quarantine or work_path(spark, "csv_quarantine", unique=True)
-    lines = _lines(spark, base_dir)
-    Arc.csv_quarantine(lines).write.parquet(quarantine)
-    return Arc.reload_csv_archive(lines)
+    parsed = written(Arc.parsed_csv_archive(_lines(spark, base_dir)), "csv_archive")
+    Arc.csv_quarantine(parsed).write.parquet(quarantine)
+    return Arc.reload_csv_archive(parsed)
 
 
 def archive_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,6 +100,24 @@ def archive_format_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return Arc.archive_format_agreement(Arc.archived_records(lines), lines.select("file_name"))
 
 
+def repair_archives(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild one archive per run and subscriber from files that a crash left out of step.
+
+    Writes it in all three formats by ``stem`` under ``root``, with what can't
+    be used in ``quarantine``, and returns its records.
+    """
+    root = _root(spark, root)
+    lines = _lines(spark, base_dir)
+    records = written(Arc.all_records(lines), "archived_records")
+    nobody = records.filter("id_persona is null").select(
+        *Arc.LINE_KEYS, F.lit("no_id").alias("reason"), F.array(F.lit("id_persona")).alias("fields"), W.json_line().alias("text")
+    )
+    Arc.archive_quarantine(lines).unionByName(nobody).write.parquet(f"{root}/quarantine")
+    repaired = written(Arc.repaired_records(records.filter("id_persona is not null")), "repaired_archives")
+    W.write_archives_by("stem", repaired, root)
+    return repaired
+
+
 def republish_archive(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Publish each first archived JSON record once more to its target topic; return the messages."""
     out_path = out_path or work_path(spark, "republished", unique=True)
