@@ -4,6 +4,7 @@
     python -m recordline run mean_income_by_state /data/tables --show 20
     python -m recordline archive broker:9092 /archive --run demo --subscriber ana
     python -m recordline analyse broker:9092 /checkpoints/live --starting latest
+    python -m recordline publish /data/tables /archive --brokers broker:9092 --run demo --subscriber ana
     python -m recordline run field_rule_violations /data/tables --out /data/out/violations
 
 Results are written as Parquet with ``--out`` (nothing is collected), or a
@@ -18,7 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from recordline.plans import jobs
-from recordline.plans.streams import DEFAULT_SUBSCRIBER
+from recordline.plans.streams import DEFAULT_SUBSCRIBER, publish_archive_and_analyse
 from recordline.schema import DEFAULT_RUN_ID, ZONE_TOPICS
 from recordline.session import builder
 from recordline.sources.messages import kafka_stream
@@ -54,8 +55,20 @@ def main(argv: list[str] | None = None) -> int:
         job.add_argument("--run", default=DEFAULT_RUN_ID)
         job.add_argument("--subscriber", default=DEFAULT_SUBSCRIBER)
         job.add_argument("--master", default=None)
+    job = sub.add_parser("publish", help="publish the pending records while the archiver and the live analysis read")
+    job.add_argument("tables", help="folder holding the Parquet tables")
+    job.add_argument("root", help="folder for checkpoints and output, shared by all executors")
+    job.add_argument("--brokers", help="Kafka bootstrap servers, comma-separated; without them the topics are files")
+    job.add_argument("--run", default=DEFAULT_RUN_ID)
+    job.add_argument("--subscriber", default=DEFAULT_SUBSCRIBER)
+    job.add_argument("--master", default=None)
     args = ap.parse_args(argv)
 
+    if args.cmd == "publish":
+        spark = builder("recordline-publish", args.master).getOrCreate()
+        publish_archive_and_analyse(spark, args.tables, args.run, args.subscriber, args.root, args.brokers).show(truncate=False)
+        return 0
+
     if args.cmd in ("archive", "analyse"):
         run_on_kafka(builder(f"recordline-{args.cmd}", args.master).getOrCreate(), args)
         return 0
