@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordline.functions import stats
 from recordline.functions.text import fold_label
 from recordline.operators.decode import decode_fields
-from recordline.schema import ZONE_LABELS, ZONE_TOPICS
+from recordline.schema import POSITION, ZONE_LABELS, ZONE_TOPICS
 from recordline.sources.messages import on_topics
 
 
@@ -87,21 +87,17 @@ def topic_tally_wide(messages: DataFrame) -> DataFrame:
 def partition_progress(messages: DataFrame) -> DataFrame:
     """Per (topic, partition): messages received, latest offset, id at that offset.
 
-    The payload at the latest offset is carried through the aggregate as
-    raw bytes and only the winner is decoded, one parse per partition.
+    The id is decoded where a message is read, so only numbers are aggregated.
     """
-    agg = (
-        messages.filter(on_topics(ZONE_TOPICS))
+    return (
+        zone_decoded(messages, ("id_persona",), keep=POSITION)
         .groupBy("topic", "partition")
         .agg(
             F.count(F.lit(1)).alias("received"),
             F.max("offset").alias("last_offset"),
-            F.max_by("value", "offset").alias("value"),
+            F.max_by("id_persona", "offset").alias("last_id"),
         )
     )
-    return decode_fields(agg, ("id_persona",), keep=("topic", "partition", "received", "last_offset")).withColumnRenamed(
-        "id_persona", "last_id"
-    )
 
 
 def _person(decoded: DataFrame):

@@ -151,7 +151,8 @@ def fill_absent_fields(
     topics: tuple[str, ...] = ZONE_TOPICS,
 ) -> DataFrame:
     """Accepted messages normalised to all 16 fields (one row per distinct position)."""
-    acc = accepted_messages(messages, topics)
+    needed = dict.fromkeys((*POSITION, *keep, "value"))  # nothing else is shuffled to drop copies
+    acc = accepted_messages(messages.select(*needed), topics)
     return computed(acc, *filled_fields(F.col(PARSED), run_id)).select(*keep, *FIELD_NAMES)
 
 

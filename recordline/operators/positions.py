@@ -27,10 +27,14 @@ def write_log_table(messages: DataFrame, path: str) -> None:
 
 
 def producer_retry_duplicates(messages: DataFrame) -> DataFrame:
-    """Groups of identical (key, value) bytes at more than one offset of one partition."""
-    pos = messages.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).select(*POSITION, "key", "value")
+    """Groups of identical (key, value) bytes at more than one offset of one partition.
+
+    Values are told apart by their SHA-256 digests, so no payload is shuffled.
+    """
+    digest = F.unhex(F.sha2("value", 256)).alias("digest")
+    pos = messages.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).select(*POSITION, "key", digest)
     return (
-        pos.groupBy("topic", "partition", "key", "value")
+        pos.groupBy("topic", "partition", "key", "digest")
         .agg(F.min("offset").alias("first_offset"), F.count_distinct("offset").alias("copies"))
         .filter(F.col("copies") > 1)
         .select("topic", "partition", "key", "first_offset", "copies")

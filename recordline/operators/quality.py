@@ -65,33 +65,29 @@ def producer_rules(check_zone: bool, name_limit: int | None = None) -> dict[str,
     return {n: rules[n] for n in ordered}
 
 
-def violations(df: DataFrame, keys: tuple[str, ...], rules: dict[str, Column]) -> DataFrame:
-    """One row per (keys, field) whose non-null value breaks its rule."""
+def rule_breakers(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Rows with a non-null value that breaks its rule, and the names of such ``fields``."""
     names = F.array(
         *[F.when(F.col(n).isNotNull() & F.coalesce(cond, F.lit(False)), F.lit(n)) for n, cond in rules.items()]
     )
-    return (
-        df.select(*keys, F.filter(names, lambda x: x.isNotNull()).alias("_bad"))
-        .filter(F.size("_bad") > 0)
-        .select(*keys, F.explode("_bad").alias("field"))
-    )
+    return D.computed(df, F.filter(names, lambda x: x.isNotNull()).alias("fields")).filter(F.size("fields") > 0)
 
 
-def field_rule_violations(messages: DataFrame) -> DataFrame:
-    """(position, field) pairs of accepted zone-topic records that break the producer's rules."""
+def rule_breaking_messages(messages: DataFrame) -> DataFrame:
+    """Accepted zone-topic messages that break the producer's rules: position, raw bytes and the broken ``fields``."""
     checked = ("edad", "antiguedad_anos", "ingreso_mensual", "genero", "zona", "topic_destino", "fecha_registro",
                "nombre", "apellido", "ciudad")
     acc = D.classify_messages(messages.filter(on_topics(ZONE_TOPICS)).select(*POSITION, "value")).filter(
         F.col(D.ACCEPTED)
     )
-    dec = D.computed(acc, *[P.field_value(F.col(D.PARSED), n, F.col(D.KINDS)).alias(n) for n in checked]).select(*POSITION, *checked)
-    return violations(dec, POSITION, producer_rules(check_zone=True)).distinct()
+    dec = D.computed(acc, *[P.field_value(F.col(D.PARSED), n, F.col(D.KINDS)).alias(n) for n in checked])
+    dec = dec.select(*POSITION, "value", *checked)
+    return rule_breakers(dec, producer_rules(check_zone=True)).select(*POSITION, "value", "fields").distinct()
 
 
-def validate_person_records(records: DataFrame) -> DataFrame:
-    """(demo_id, id_persona, field) for pending rows that break the producer's rules."""
-    out = violations(records, ("demo_id", "id_persona"), producer_rules(check_zone=False, name_limit=100))
-    return out.distinct()
+def rule_breaking_records(records: DataFrame) -> DataFrame:
+    """Pending rows that break the producer's rules, whole, with the broken ``fields``."""
+    return rule_breakers(records, producer_rules(check_zone=False, name_limit=100)).distinct()
 
 
 def absent_field_counts(messages: DataFrame) -> DataFrame:

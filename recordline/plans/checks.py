@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordline.operators import decode as D
 from recordline.operators import history as H
@@ -16,10 +17,10 @@ from recordline.sources.tables import read_table
 
 
 def field_rule_violations(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the quarantine of rule-breaking (position, field) pairs and return it."""
-    out_path = out_path or work_path(spark, "rule_quarantine", unique=True)
-    Q.field_rule_violations(message_log(spark, base_dir)).write.parquet(out_path)
-    return spark.read.schema("topic string, partition int, offset bigint, field string").parquet(out_path)
+    """Quarantine messages that break the producer's rules, and return each broken (position, field)."""
+    quarantine = out_path or work_path(spark, "rule_quarantine", unique=True)
+    Q.rule_breaking_messages(message_log(spark, base_dir)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine).select(*D.POSITION, F.explode("fields").alias("field"))
 
 
 def absent_field_counts(spark: SparkSession, base_dir: str) -> DataFrame:

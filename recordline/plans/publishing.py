@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordline.operators import publish as Pub
 from recordline.operators import quality as Q
@@ -61,18 +62,18 @@ def _write_tally(spark: SparkSession, tally: dict[str, int], path: str) -> None:
 def validate_person_records(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Quarantine pending rows that break the producer's rules, publish only the others.
 
-    Returns the quarantine: one row per (demo_id, id_persona, field) broken.
+    The quarantine holds whole rows; returns each (demo_id, id_persona, field) broken.
     """
     out_path = out_path or work_path(spark, "validated_publish", unique=True)
     publish_valid_person_records(spark, base_dir, f"{out_path}/messages", f"{out_path}/quarantine")
-    return spark.read.schema("demo_id string, id_persona bigint, field string").parquet(f"{out_path}/quarantine")
+    broken = spark.read.parquet(f"{out_path}/quarantine")
+    return broken.select("demo_id", "id_persona", F.explode("fields").alias("field"))
 
 
 def publish_valid_person_records(spark: SparkSession, base_dir: str, out_path: str, quarantine_path: str) -> dict[str, int]:
     """Quarantine rows that break the producer's rules and publish only the others."""
     records = _records(spark, base_dir)
-    bad = Q.validate_person_records(records)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    Q.rule_breaking_records(records).write.mode("overwrite").parquet(quarantine_path)
     flagged = spark.read.parquet(quarantine_path).select("demo_id", "id_persona").distinct()
     clean = records.join(flagged, on=["demo_id", "id_persona"], how="left_anti")
     tally = write_to_topic_folders(Pub.publish_messages(clean), out_path)

@@ -7,7 +7,7 @@ from recordline.plans import jobs
 def test_jobs_registry_is_complete():
     names = set(jobs())
     assert {"count_by_zone", "archive_subscription", "consumer_lag", "reload_csv_archive"} <= names
-    assert len(names) == 61
+    assert len(names) == 67
 
 
 def test_run_writes_parquet(spark, data_root, tmp_path):

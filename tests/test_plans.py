@@ -24,7 +24,7 @@ def test_parse_not_copied_into_filters(spark, sf001):
     from recordline.operators import quality as Q
     from recordline.sources.messages import message_log
 
-    plan = _plan(Q.field_rule_violations(message_log(spark, sf001)))
+    plan = _plan(Q.rule_breaking_messages(message_log(spark, sf001)))
     assert plan.count("from_json") == 1
 
 
@@ -48,3 +48,16 @@ def test_person_winner_is_an_aggregate_not_a_window(spark, sf001):
 def test_pending_only_crosses_small_sides(spark, sf001):
     plan = _plan(consumers.pending_messages_per_group(spark, sf001))
     assert "CartesianProduct" not in plan
+
+
+def test_payloads_stay_out_of_sorts_and_unused_columns_out_of_scans(spark, sf001):
+    from recordline.operators import aggregates as A
+    from recordline.operators import decode as D
+    from recordline.operators import positions as Pos
+    from recordline.sources.messages import message_log
+
+    log = message_log(spark, sf001, decoding=False)
+    assert "SortAggregate" not in _plan(A.partition_progress(log))
+    shuffled = [line for line in _plan(Pos.producer_retry_duplicates(log)).splitlines() if "hashpartitioning" in line]
+    assert shuffled and all("digest" in line and "value" not in line for line in shuffled)
+    assert "timestamp" not in _plan(D.fill_absent_fields(log)).split("ReadSchema")[1]
