@@ -60,37 +60,48 @@ class Best:
         self.scores, self.ids = scores[first], ids[first]
 
 
+def _exact_type(largest: float, size: int) -> type:
+    """The fastest number type that holds inner products of ``size`` whole components up to ``largest`` exactly."""
+    bound = largest * largest * max(size, 1)
+    return np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else np.int64
+
+
 class Block:
     """Rows with one sorted list per dimension."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> None:
-        self.ids, self.labels, self.vectors = ids, labels, vectors
-        self.lists = np.argsort(vectors, axis=0, kind="stable")
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, largest: int = 0) -> None:
+        """``largest`` is the greatest component, in size, of the anchors to come."""
+        self.ids, self.labels = ids, labels
+        self.type = _exact_type(float(max(np.abs(vectors).max(initial=0), largest)), vectors.shape[1])
+        self.vectors = np.ascontiguousarray(vectors, self.type)
+        self.rising = np.argsort(vectors, axis=0, kind="stable").astype(np.int32)
+        self.falling = self.rising[::-1]
 
     def search(self, anchor: np.ndarray, eligible: np.ndarray, windows: list[Best]) -> int:
         """Fill ``windows`` with the best ``eligible`` rows; return how many rows were scored."""
-        used = np.flatnonzero(anchor)
-        lists = np.where(anchor[used] > 0, self.lists[::-1, used], self.lists[:, used])
-        met, depth, step = np.zeros(len(self.ids), bool), 0, FIRST_DEPTH
-        if not len(used):  # every score is 0
-            lists = np.arange(len(self.ids))[:, None]
+        anchor = anchor.astype(self.type)
+        up, down = np.flatnonzero(anchor > 0), np.flatnonzero(anchor < 0)
+        unmet, depth, step = np.ones(len(self.ids), bool), 0, FIRST_DEPTH
+        if not len(up) + len(down):
+            step = len(self.ids)  # every score is 0
         while depth < len(self.ids):
+            end = min(depth + step, len(self.ids))
             new = np.zeros(len(self.ids), bool)
-            new[lists[depth : depth + step]] = True
-            new &= ~met
-            met |= new
+            new[self.falling[depth:end, up]] = True
+            new[self.rising[depth:end, down]] = True
+            if end == len(self.ids):
+                new[:] = True
+            new &= unmet
+            unmet &= ~new
             rows = np.flatnonzero(new & eligible)
-            scores = self.vectors[rows] @ anchor
+            scores = (self.vectors.take(rows, axis=0) @ anchor).astype(np.int64)
             for window in windows:
                 window.add(scores, self.ids[rows])
-            depth, step = min(depth + step, len(self.ids)), 2 * step
-            if met.all():
+            depth, step = end, 2 * step
+            best = self.vectors[self.falling[end - 1, up], up] @ anchor[up] + self.vectors[self.rising[end - 1, down], down] @ anchor[down]
+            if not unmet.any() or all(best < window.floor() for window in windows):
                 break
-            if len(used):
-                threshold = self.vectors[lists[depth - 1], used] @ anchor[used]
-                if all(threshold < window.floor() for window in windows):
-                    break
-        return int(met.sum())
+        return int(len(unmet) - unmet.sum())
 
 
 def _windows(anchor, negatives: int, window: tuple[int, int]) -> list[Best]:
@@ -107,15 +118,18 @@ def _search(rows: DataFrame, anchors: DataFrame, blocks: int, groups: int, same_
         if len(own) and len(queries):
             own = own.sort_values("id")
             for size, part in own.groupby(own["vector"].map(len)):
-                block = Block(part["id"].to_numpy(), part["label"].to_numpy(), np.stack(part["vector"]).astype(np.int64))
-                found += _found(block, queries[queries["vector"].map(len) == size])
+                asking = queries[queries["vector"].map(len) == size]
+                if len(asking):
+                    largest = int(np.abs(np.stack(asking["vector"])).max(initial=0))
+                    vectors = np.stack(part["vector"]).astype(np.int64)
+                    found += _found(Block(part["id"].to_numpy(), part["label"].to_numpy(), vectors, largest), asking)
         return pd.DataFrame(found, columns=["anchor", "place", "id", "score"])
 
     def _found(block: Block, queries: pd.DataFrame) -> Iterator[tuple[int, int, int, int]]:
         for anchor in queries.itertuples():
             windows = windows_of(anchor)
             eligible = (block.labels == anchor.label) == same_label
-            block.search(anchor.vector.astype(np.int64), eligible & (block.ids != anchor.id), windows)
+            block.search(anchor.vector, eligible & (block.ids != anchor.id), windows)
             for place, window in enumerate(windows):
                 yield from ((anchor.id, place, i, s) for i, s in zip(window.ids.tolist(), window.scores.tolist()))
 

@@ -53,5 +53,16 @@ def test_search_stops_before_it_has_scored_every_row():
     assert best.ids.tolist() == np.lexsort((np.arange(5050), -scores))[:3].tolist()
 
 
+def test_scores_are_exact_whatever_their_size():
+    rng = np.random.default_rng(2)
+    for size in (100, 10**5, 2**24):
+        vectors = rng.integers(-size, size, (300, 8))
+        best = H.Best(4)
+        H.Block(np.arange(300), np.zeros(300), vectors, size).search(vectors[7], np.arange(300) != 7, [best])
+        scores = vectors @ vectors[7]
+        scores[7] = np.iinfo(np.int64).min
+        assert best.scores.tolist() == sorted(scores.tolist(), reverse=True)[:4]
+
+
 def test_no_vectors_give_no_negatives(spark):
     assert H.mine(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 5 == 0).count() == 0
