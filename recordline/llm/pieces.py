@@ -24,7 +24,7 @@ CROSSING = re.compile(f"[^{MARK}]{MARK}")
 #: Texts where a single space isn't just the border of two words: those with several in a row, at an end, or a marker of their own.
 SPACED = f"^ | $|  |{MARK}"
 #: Bytes of text whose distinct words are segmented together.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 IDS = pa.list_(pa.int32())
 
 
