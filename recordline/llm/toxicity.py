@@ -33,6 +33,8 @@ STEM = 5  # letters of a word's beginning
 PRIOR = 20.0  # documents' worth of evidence in the prior of an average term
 #: Root of the likelihood ratio from which a term counts; chance gives it to about one in 7,000 terms.
 EVIDENCE = 3.8
+#: Gain in log-likelihood per toxic document from which a term counts; chance words of large training sets stay below.
+GAIN = 0.015
 FOLDS = 3  # parts of the training documents; each is scored by the words of the others
 ORDINARY = -0.05  # score of a word without evidence
 HELD_OUT = 2  # remainder of the id's checksum modulo 4 that is never trained on
@@ -203,11 +205,12 @@ def _term_scores(labelled: DataFrame, sizes: dict[tuple[int, int], int], n_terms
         totals = [sum(n for (fold, toxic), n in sizes.items() if fold != without and toxic == label) for label in (1, 0)]
         counts = (*map(F.col, names), *totals)
         clear.append(evidence(*counts))
-        ratios.append(F.when(clear[-1] >= EVIDENCE, log_odds(*counts)).alias(f"ratio_{without}"))
+        limit = max(EVIDENCE, math.sqrt(2 * GAIN * totals[0]))
+        ratios.append(F.when(clear[-1] >= limit, log_odds(*counts)).alias(f"ratio_{without}"))
     found = (
         counted.agg(*sums)
         .select("term", *ratios, F.greatest(*clear).alias("evidence"))
-        .filter(F.col("evidence") >= EVIDENCE)
+        .filter(F.coalesce(*(F.col(f"ratio_{k}") for k in range(FOLDS + 1))).isNotNull())
         .orderBy(F.desc("evidence"), "term")
         .limit(n_terms)
         .collect()
