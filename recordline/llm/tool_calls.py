@@ -59,29 +59,46 @@ def argument_errors(tool: Column, arguments: Column, schemas: Mapping[str, Mappi
 
 
 def dependency_steps(calls: DataFrame, folder: str) -> DataFrame:
-    """``calls`` with ``step``: one more than the latest step among the calls it uses, null on a cycle.
+    """``calls`` with ``step``: one more than the latest step among the calls it uses, null on or behind a cycle.
 
-    Each round places every call whose sources are placed and writes them to
-    a folder of its own.  The next round reads these folders as one table, so
-    its plan stays as small in a long chain of calls.  Names of unknown calls
-    are no dependency.
+    Each row of the written tables says that a call comes at least ``weight``
+    steps after ``source`` and not before step ``least``.  In every round a row
+    moves on to the source of its source, if that has only one left, so a chain
+    of calls takes as many rounds as its length has binary digits.  Names of
+    unknown calls are no dependency.
     """
     spark = calls.sparkSession
     uses = calls.select(*CALL, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(USED), 1))).alias("source"))
     sources = calls.select("conv_id", F.col("call_id").alias("source"))
-    uses.join(sources, ["conv_id", "source"], "left_semi").write.parquet(f"{folder}/uses")
-    uses = spark.read.parquet(f"{folder}/uses")
-    schema = calls.select(*CALL, F.lit(0).alias("step")).schema
-    ready = calls.select(*CALL).join(uses, CALL, "left_anti")
-    for step in count(1):
-        ready.write.parquet(f"{folder}/placed/step={step - 1}")
-        placed = spark.read.schema(schema).parquet(f"{folder}/placed").select(*CALL, "step")
-        if placed.filter(F.col("step") == step - 1).isEmpty():
+    known = uses.join(sources, ["conv_id", "source"], "left_semi")
+    first = {"weight": F.col("source").isNotNull().cast("long"), "least": F.lit(0).cast("long"), "moved": F.lit(True)}
+    state = calls.select(*CALL).join(known, CALL, "left").withColumns(first)
+    state.write.parquet(f"{folder}/round=0")
+    longest = calls.groupBy("conv_id").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    for number in count(1):
+        state = spark.read.schema(state.schema).parquet(f"{folder}/round={number - 1}")
+        is_open = F.col("source").isNotNull() & (F.col("weight") <= longest)  # more steps than calls lead round a cycle
+        if not all(state.agg(F.count_if("moved"), F.count_if(is_open)).first()):
             break
-        done = placed.select("conv_id", F.col("call_id").alias("source"), F.col("step").alias("after"))
-        waiting = uses.join(placed, CALL, "left_anti").join(done, ["conv_id", "source"], "left")
-        ready = waiting.groupBy(*CALL).agg(F.count("*").alias("n"), F.count("after").alias("done")).filter("n = done").select(*CALL)
-    return calls.join(placed, CALL, "left")
+        settled = (
+            state.groupBy(*CALL)
+            .agg(*(F.max(name).alias(f"next_{name}") for name in ("source", "weight", "least")), F.min("source").alias("other"))
+            .filter("next_source <=> other")
+            .select("conv_id", F.col("call_id").alias("source"), "next_source", "next_weight", "next_least")
+        )
+        moved = F.col("next_least").isNotNull()
+        source = F.when(moved, F.col("next_source")).otherwise(F.col("source"))
+        further = state.filter(is_open).join(settled, ["conv_id", "source"], "left").select(
+            *CALL,
+            source.alias("source"),
+            F.when(source.isNull(), 0).otherwise(F.col("weight") + F.coalesce("next_weight", F.lit(0))).alias("weight"),
+            F.greatest("least", F.col("next_least") + F.col("weight")).alias("least"),
+            moved.alias("moved"),
+        )
+        rest = state.filter(~is_open).withColumn("moved", F.lit(False))
+        further.unionByName(rest).write.parquet(f"{folder}/round={number}")
+    steps = state.groupBy(*CALL).agg(F.when(F.count("source") == 0, F.max("least")).cast("int").alias("step"))
+    return calls.join(steps, CALL, "left")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -103,7 +120,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     known = "conv_id is not null and call_id is not null"
     calls.filter(known).groupBy(*CALL).agg(first_call).select(*CALL, "call.*").write.parquet(f"{folder}/calls")
     own = calls.sparkSession.read.parquet(f"{folder}/calls")
-    linked = dependency_steps(own, folder).join(results.filter(known).groupBy(*CALL).agg(first_result), CALL, "full")
+    answers = results.filter(known).groupBy(*CALL).agg(first_result)
+    linked = dependency_steps(own, folder).join(answers.hint("shuffle_hash"), CALL, "full")
     arguments = F.try_parse_json("arguments")
     status = (
         F.when(F.col("turn").isNull() & F.col("tool").isNull(), "no call")

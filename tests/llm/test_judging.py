@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordline.llm import decontamination, toxicity
 from recordline.llm.queries import document_toxicity
-from recordline.llm.tool_calls import link_tool_calls
+from recordline.llm.tool_calls import dependency_steps, link_tool_calls
 
 
 def test_segments_are_the_maximal_ones():
@@ -149,3 +149,32 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got[2, "n"].errors == ["arguments are not a JSON object"]
     line = {"arguments": {"a": 1, "mode": "z", "zz": {"x": [2, None], "y": 1}}, "id": "a", "name": "add", "result": "one"}
     assert got[1, "a"].json == json.dumps(line, separators=(",", ":"))
+
+
+def test_calls_are_ordered_in_few_rounds(spark, tmp_path):
+    rng = random.Random(5)
+    uses = {("chain", k): {k - 1} & set(range(300)) for k in range(300)}
+    uses |= {("first too", k): {0, k - 1} if k else set() for k in range(100)}
+    for graph in range(40):  # some have cycles, some use calls that don't exist
+        size = rng.randint(1, 9)
+        uses |= {(f"random{graph}", k): {rng.randint(-1, k + (rng.random() < 0.1)) for _ in range(rng.randint(0, 3))} for k in range(size)}
+    steps = {}
+    while ready := {c: s for c, s in uses.items() if c not in steps and all((c[0], k) in steps or (c[0], k) not in uses for k in s)}:
+        steps |= {c: max((steps[c[0], k] + 1 for k in s if (c[0], k) in uses), default=0) for c, s in ready.items()}
+    rows = [(conv, str(k), json.dumps([f"$result:{s}" for s in sources])) for (conv, k), sources in uses.items()]
+    got = dependency_steps(spark.createDataFrame(rows, "conv_id string, call_id string, arguments string"), str(tmp_path))
+    assert {(r.conv_id, int(r.call_id)): r.step for r in got.collect()} == {call: steps.get(call) for call in uses}
+    assert len(list(tmp_path.glob("round=*"))) <= 14
+
+
+def test_tool_calls_on_empty_tables_long_texts_and_clashing_columns(spark):
+    calls = "conv_id long, turn int, call_id string, tool string, arguments string, step int, source string, weight int, json int"
+    results = "conv_id long, turn int, call_id string, content string, result string, least int"
+    no_calls, no_results = spark.createDataFrame([], calls), spark.createDataFrame([], results)
+    assert link_tool_calls(no_calls, no_results, SCHEMAS).count() == 0
+    long = "word " * 400_000
+    one_call = spark.createDataFrame([(1, 1, "a", "add", json.dumps({"a": 1, "x": long}), 7, "s", 7, 7)], calls)
+    one_result = spark.createDataFrame([(1, 2, "a", long, "r", 7)], results)
+    assert [r.status for r in link_tool_calls(no_calls, one_result, SCHEMAS).collect()] == ["no call"]
+    (row,) = link_tool_calls(one_call, one_result, SCHEMAS).collect()
+    assert (row.step, row.status, json.loads(row.json)["result"]) == (0, "linked", long)
