@@ -29,7 +29,8 @@ WORD = r"[^\x00-/:-@\[-`{-\x7F]+"  # letters and digits, and everything beyond A
 MIN_WORDS = 8  # with edits, shorter items can't be told from coincidence; they are found verbatim only
 MAX_EDITS = 0.2  # word edits per word of the item
 APART = 8  # among this many adjacent words, at least one begins a window
-SAMPLES, SAMPLED = 6, 4  # hash keys per window, and walk outputs per key
+SAMPLES, SAMPLED = 8, 4  # hash keys per window, and walk outputs per key
+SPACING = 3  # steps between a key's outputs; an edit seldom falls between outputs this close
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, to tell the order of outputs apart
 ITEMS = 20_000  # benchmark items searched for in one pass over the documents
 FOUND = "doc_id long, item_id long, first_word int, edits int"
@@ -51,9 +52,11 @@ def window_size(words: int) -> int:
 
 
 def walk_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """``SAMPLES`` keys per window: hashes of outputs at random steps of the window's random walk."""
-    rng = np.random.default_rng(size)  # after 1.5 steps per word, few walks have left the window
-    sampled = [set(rng.choice(3 * size // 2, min(SAMPLED, size), replace=False).tolist()) for _ in range(SAMPLES)]
+    """``SAMPLES`` keys per window: hashes of a few nearby outputs of the window's random walk, from its start to its end."""
+    steps = 3 * size // 2  # by then, few walks have left the window
+    spacing = max(min(SPACING, steps // SAMPLED), 1)
+    firsts = np.linspace(0, steps - spacing * (SAMPLED - 1) - 1, SAMPLES).astype(int).tolist()
+    sampled = [range(first, first + spacing * SAMPLED, spacing) for first in firsts]
     keys = np.zeros((SAMPLES, len(starts)), np.uint64)
     padded, at, end = np.append(words, np.uint64(0)), starts.copy(), np.minimum(starts + size, len(words))
     for step in range(max(map(max, sampled)) + 1):

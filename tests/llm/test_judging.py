@@ -79,6 +79,22 @@ def test_edited_items_are_found_and_clean_texts_are_not(docs, prose, spark):
     assert decontamination.find_leaks(docs(texts), benchmark.limit(0)).count() == 0
 
 
+def test_most_items_are_found_at_the_most_edits(prose):
+    rng = random.Random(11)
+    items = [prose(k, rng.randint(20, 120)) for k in range(600)]
+    bench = decontamination.index_items(list(range(600)), items)
+    texts = []
+    for k, item in enumerate(items):
+        words, others = item.split(), iter(prose(k + 1000, 40).split())
+        for _ in range(int(decontamination.MAX_EDITS * len(words))):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = [next(others)] if rng.random() < 0.8 else []
+        texts.append(f"{prose(k + 2000, 50)} {' '.join(words)} {prose(k + 3000, 50)}")
+    found = {(text, item) for text, item, *_ in decontamination.leaks(pa.array(texts), bench)}
+    assert all(text == item for text, item in found)
+    assert len(found) >= 0.9 * len(items)
+
+
 def test_every_verbatim_copy_of_a_short_item_is_found(prose):
     items = [prose(k, 3 + k % 9) for k in range(450)]
     bench = decontamination.index_items(list(range(450)), items)
