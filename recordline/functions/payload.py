@@ -67,7 +67,9 @@ def parse_payload(value: Column, fields: tuple[str, ...] | None = None) -> Colum
     text = payload_text(value)
     names = [f.name for f in RECORD_FIELDS if f.kind == "text" and (fields is None or f.name in fields)]
     if names:
-        text = F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
+        # Looks for a number after a quote first and for the key last, as few keys are followed by a number.
+        key = rf'"(?=\s*+:\s*+[-0-9])(?<="(?:{"|".join(names)})")'
+        text = F.regexp_replace(text, rf"{key}(\s*+:\s*+)({JSON_NUMBER})(?=\s*[,}}])", '"$1"$2"')
     return F.from_json(text, payload_schema(fields), PARSE_OPTIONS)
 
 

@@ -59,7 +59,7 @@ def export_sql_script(
     script would split.
     """
     path = W.archive_dir(_root(spark, root), run_id, subscriber, "sql")
-    filled = _filled(spark, base_dir, run_id)
+    filled = written(_filled(spark, base_dir, run_id), "sql_records")  # so that messages are decoded once
     W.write_sql_script(spark, filled, path)
     return W.sql_script(spark, filled).select("statement")
 
