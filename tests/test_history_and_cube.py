@@ -6,12 +6,14 @@ import statistics
 from collections import defaultdict
 from itertools import combinations, groupby
 
+from pyspark.sql import functions as F
+
 from recordline.functions.text import fold_label_py
 from recordline.operators import positions as Pos
 from recordline.operators.cube import DIMENSIONS, income_cube
 from recordline.operators.history import person_versions
 from recordline.plans import analysis, checks
-from recordline.schema import FIELD_NAMES
+from recordline.schema import FIELD_NAMES, RECORD_SCHEMA
 from recordline.sources.messages import message_log
 
 
@@ -42,6 +44,15 @@ def test_history_has_every_version(spark, odd_dir):
     assert max(r.version for r in table.collect()) > 3
 
 
+def test_history_shuffles_records_once(spark):
+    fields = [F.lit(None).cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA if f.name not in ("demo_id", "id_persona")]
+    place = [F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp")]
+    person = [F.lit(None).cast("string").alias("demo_id"), (F.col("id") % 3).cast("int").alias("id_persona")]
+    versions = person_versions(spark.range(30).select(*place, *person, *fields))
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r.id_persona, r.version, r.messages, r.valid_to) for r in versions.collect()) == [(k, 1, 10, None) for k in range(3)]
+
+
 def _cube(rows):
     people = defaultdict(list)
     for *labels, income in rows:
