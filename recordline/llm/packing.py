@@ -10,6 +10,7 @@ yields one piece per window.  Only the last sequence can be short.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,46 +25,58 @@ LENGTH = 2048
 END_ID = 1
 #: Distinct words whose ids one worker process remembers.
 CACHED_WORDS = 1_000_000
+#: Stands between words of letters that are encoded together.
+MARK = "7"
+FINAL_PUNCTUATION = re.compile(r"(?<=[a-z0-9ß-öø-ÿ])[!-/:-@\[-`{-~]+(?=[ \n]|\Z)")
 
 TOKENIZED = "part int, before long, doc_id long, doc_tokens long, ids binary"
 
 
 class WordTokenizer:
-    """Ids of whole texts, remembering the ids of each space-separated word.
+    """Ids of whole texts, remembering the ids of each word.
 
-    Holds for tokenizers whose pre-tokenizer never joins text across white
-    space and drops the white space itself, so a text's ids are its words' ids
-    in a row.
+    Holds for tokenizers that ignore case, whose pre-tokenizer never joins text
+    across white space, drops the white space itself and parts letters and
+    digits from punctuation, so a text's ids are its words' ids in a row.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(path).encode
+        self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
-
-    def word(self, word: str) -> bytes:
-        found = self.known.get(word)
-        if found is None:
-            stem = word.rstrip(".,;:!?")
-            if word.isascii() and "<|" not in word and word.lower() != word:  # special tokens match their own case only
-                found = self.word(word.lower())
-            elif stem != word and stem.isascii() and stem.isalpha():  # letters and punctuation are separate tokens
-                found = self.word(stem) + self.word(word[len(stem) :])
+        self.mark = self.encode(MARK)
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words; those of letters alone many at a time, with a mark between them that tells where each ends."""
+        letters = [w for w in words if w.isalpha()]
+        self.known.update((w, self.encode(w).tobytes()) for w in words if not w.isalpha())
+        for at in range(0, len(letters), 1000):
+            some = letters[at : at + 1000]
+            ids = self.encode("".join(f"{w} {MARK} " for w in some))
+            ends = np.flatnonzero(ids == self.mark[0]).tolist() if len(self.mark) == 1 else []
+            if len(ends) == len(some):
+                found, starts = ids.tobytes(), [0, *(end + 1 for end in ends)]
+                self.known.update((w, found[4 * i : 4 * k]) for w, i, k in zip(some, starts, ends))
             else:
-                found = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            self.known[word] = found
-        return found
+                self.known.update((w, self.encode(w).tobytes()) for w in some)
 
-    def text(self, text: str) -> bytes:
+    def texts(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
-        known = self.known
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            return b"".join([self.word(w) for w in words])
+        known, split = self.known, [words_of(text) for text in texts]
+        self.learn([w for w in set().union(*split) if w not in known])
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+def words_of(text: str) -> list[str]:
+    """The words, with final punctuation apart and in lower case, so that few differ."""
+    if "<|" not in text and "Σ" not in text:  # special tokens match their own case only; Python's small sigma depends on its place
+        text = FINAL_PUNCTUATION.sub(r" \g<0>", text.lower())
+    return text.replace("\n", " ").split(" ")
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -82,12 +95,12 @@ def default_tokenizer() -> str:
 
 def _tokenize(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, before = tokenizer(path).text, TaskContext.get().partitionId(), 0
+        encode, part, before = tokenizer(path).texts, TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
-                ids = [encode(text or "") + end for text in rows.column(1).to_pylist()]
+                ids = [x + end for x in encode([text or "" for text in rows.column(1).to_pylist()])]
                 counts = np.array([len(x) // 4 for x in ids], np.int64)
                 starts = before + np.cumsum(counts) - counts
                 before += int(counts.sum())

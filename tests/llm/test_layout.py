@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from recordline.llm.line_spread import remove_widespread_lines
-from recordline.llm.packing import default_tokenizer, pack
+from recordline.llm.packing import WordTokenizer, default_tokenizer, pack
 from recordline.llm.shards import HashRange, shard_documents, smallest_capacity
 
 
@@ -56,6 +56,15 @@ def test_packed_pieces_give_back_every_id(docs, prose):
     assert pack(docs({})).count() == 0
 
 
+def test_new_words_are_encoded_together():
+    words = WordTokenizer(default_tokenizer())
+    texts, calls, encode = ["Ein été, naïve words. Words!", "EIN 7 x7 <|endoftext|> ΣΑΣ İ."], [], words.encode
+    words.encode = lambda text: calls.append(text) or encode(text)
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in words.texts(texts)]
+    assert got == [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert not {"ein", "été", "words"} & set(calls)
+
+
 def test_only_lines_on_enough_sites_are_removed(spark):
     rows = [(i, f"own {i}\n  shared   line\n\nrare", f"s{i}") for i in range(12)] + [(20, "two sites", "s1"), (21, "two sites", "s2")]
     rows += [(22, None, "s1"), (None, "shared line", "s1"), (23, "shared line", None), (24, "rare", "s0")] + [(25, "often\noften", "s0")] * 9
