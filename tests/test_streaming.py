@@ -2,6 +2,7 @@
 
 import math
 import os
+import threading
 import time
 
 import pyarrow.parquet as pq
@@ -281,3 +282,33 @@ def test_capped_subscription_after_a_first_start_without_messages(spark, sf001,
         got = streams.capped_batch_subscription(spark, str(tables), root=root)
         want = spark.read.parquet(str(tables)).filter(F.col("topic").isin(list(ZONE_TOPICS))).select(*POSITION).distinct()
         assert _rows(got.select(*POSITION)) == _rows(want)
+
+
+def test_capped_subscription_reads_partitions_at_the_same_time(spark, sf001, tmp_path):
+    root, order, another, seen = str(tmp_path / "sub"), [], threading.Event(), {}
+    log_path, total = S.stage_log(spark, message_log(spark, sf001), root)
+
+    def deliver(batch, batch_id):
+        order.append(batch_id)
+        if order[0] != batch_id:
+            another.set()
+        assert another.wait(60), "the first batch held up all others"
+        seen[batch_id] = rows = batch.select(*POSITION).collect()
+        assert 0 < len(rows) <= 100
+
+    out = S.capped_subscription(spark, log_path, total, root, cap=100, deliver=deliver)
+    assert _rows(out) == sorted(((*r, batch_id) for batch_id, rows in seen.items() for r in rows), key=repr)
+
+
+def test_capped_subscription_repeats_a_failed_batch_under_its_number(spark, sf001, tmp_path):
+    whole, broken = str(tmp_path / "whole"), str(tmp_path / "broken")
+    want = S.capped_subscription(spark, *S.stage_log(spark, message_log(spark, sf001), whole), whole, cap=70)
+
+    def deliver(batch, batch_id):
+        if batch_id % 3 == 1:
+            raise RuntimeError("receiver went away")  # made up for the test
+
+    staged = S.stage_log(spark, message_log(spark, sf001), broken)
+    with pytest.raises(Exception, match="receiver went away"):
+        S.capped_subscription(spark, *staged, broken, cap=70, deliver=deliver)
+    assert _rows(S.capped_subscription(spark, *staged, broken, cap=70)) == _rows(want)
